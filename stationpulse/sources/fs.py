@@ -21,6 +21,11 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def is_file(spark: SparkSession, path: str) -> bool:
+    fs, p = _fs(spark, path)
+    return bool(fs.exists(p) and fs.getFileStatus(p).isFile())
+
+
 def list_dir(spark: SparkSession, path: str) -> list[tuple[str, bool]]:
     """(name, is_directory) of the entries directly under ``path``; [] if absent."""
     fs, p = _fs(spark, path)
@@ -59,12 +64,32 @@ def work_dir(spark: SparkSession, name: str) -> str:
     (or the SparkContext checkpoint directory), so every executor sees it and
     it survives the loss of any one machine.
     """
-    base = spark.conf.get(CHECKPOINT_DIR_CONF, None)
-    if not base:
-        base = spark.sparkContext.getCheckpointDir()
-    if not base:
+    return f"{shared_dir(spark).rstrip('/')}/stationpulse/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def shared_dir(spark: SparkSession) -> str:
+    """The session's checkpoint folder.
+
+    On a cluster it must be set (``spark.checkpoint.dir``); a local session
+    without one (tests, a laptop) gets a fresh temporary folder.
+    """
+    base = spark.conf.get(CHECKPOINT_DIR_CONF, None) or spark.sparkContext.getCheckpointDir()
+    if base:
+        return base
+    if not spark.sparkContext.master.startswith("local"):
         raise RuntimeError(
-            f"set {CHECKPOINT_DIR_CONF} (or SparkContext.setCheckpointDir) to a shared folder "
-            "for job state and intermediate tables"
+            f"set {CHECKPOINT_DIR_CONF} to a folder every executor can reach for job state and intermediate tables"
         )
-    return f"{base.rstrip('/')}/stationpulse/{name}-{uuid.uuid4().hex[:12]}"
+    import tempfile
+
+    local = tempfile.mkdtemp(prefix="stationpulse-")
+    spark.sparkContext.setCheckpointDir(local)
+    return spark.sparkContext.getCheckpointDir()
+
+
+def rename(spark: SparkSession, src: str, dst: str) -> None:
+    """Move a file this library wrote to its final name."""
+    fs_, p = _fs(spark, src)
+    jvm = spark.sparkContext._jvm
+    if not fs_.rename(p, jvm.org.apache.hadoop.fs.Path(dst)):
+        raise OSError(f"could not rename {src} to {dst}")
