@@ -57,9 +57,12 @@ def export_snapshot_csv(latest: DataFrame, out_dir: str, now: datetime | None =
 
 def read_snapshot_csv(spark: SparkSession, path: str) -> DataFrame:
     """Read an exported snapshot back with the export's quoting rules."""
+    # Every field is quoted, so an empty field is an empty string; no text
+    # stands for null.
     return (
         spark.read.options(**CSV_OPTIONS)
         .option("multiLine", "true")
+        .option("nullValue", "\u0000")
         .schema("key string, value string")
         .csv(path)
     )
