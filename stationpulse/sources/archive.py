@@ -29,6 +29,7 @@ from stationpulse.sources.versioned import VersionedTable
 
 DEFAULT_BATCH_ROWS = 10_000
 DEFAULT_TARGET_FILE_BYTES = 128 * 1024 * 1024
+MAX_REWRITE_SLICES = 100_000
 
 
 class ArchiveNotFound(FileNotFoundError):
@@ -81,7 +82,6 @@ def read_archive(spark: SparkSession, root: str) -> DataFrame:
         df = (
             spark.read.option("recursiveFileLookup", "true")
             .option("pathGlobFilter", "*.parquet")
-            .schema(READINGS)
             .parquet(*[f"{root}/{e}" for e in legacy])
         )
         parts.append(_flat(df))
@@ -147,7 +147,13 @@ def rewrite_archive(
     table = VersionedTable(spark, target_root)
     v = table.next_version() if version is None else version
     flat = readings.select(*READING_COLUMNS).withColumn("date", utc_date(F.col("status_timestamp")))
-    n = max(1, math.ceil(estimated_bytes(readings) / max(1, int(target_file_bytes))))
+    size = estimated_bytes(readings)
+    if size >= 1 << 62:
+        # No size known (a local or derived relation): one slice per core.
+        n = spark.sparkContext.defaultParallelism
+    else:
+        n = max(1, math.ceil(size / max(1, int(target_file_bytes))))
+    n = int(min(n, MAX_REWRITE_SLICES))
     ordered = flat.repartitionByRange(n, "date", "station_id", "s_no").sortWithinPartitions(
         "date", "station_id", "s_no"
     )

@@ -29,8 +29,23 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return df.select([F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
+def spread_for_parsing(df: DataFrame) -> DataFrame:
+    """Spread a scan that yields fewer partitions than the session has cores.
+
+    Parsing JSON text is the costly step of the topic jobs. A table stored in
+    one or two large row groups would otherwise be parsed by one or two tasks
+    while the other cores wait; a round-robin exchange of the raw rows lets
+    every core parse. A scan over many files already has enough partitions and
+    is left alone.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def messages(spark: SparkSession, root: str) -> DataFrame:
-    return read_table(spark, root, "messages")
+    return spread_for_parsing(read_table(spark, root, "messages"))
 
 
 def archived_readings(spark: SparkSession, root: str) -> DataFrame:
@@ -38,7 +53,7 @@ def archived_readings(spark: SparkSession, root: str) -> DataFrame:
 
 
 def api_responses(spark: SparkSession, root: str) -> DataFrame:
-    return read_table(spark, root, "api_responses")
+    return spread_for_parsing(read_table(spark, root, "api_responses"))
 
 
 def changelog(spark: SparkSession, root: str) -> DataFrame:
