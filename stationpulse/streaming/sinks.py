@@ -15,6 +15,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from stationpulse.sources.versioned import VersionedTable
@@ -39,7 +40,9 @@ class BatchFolderSink:
     def write(self, df: DataFrame, batch_id: int) -> None:
         out = self.transform(df) if self.transform else df
         if self.partition_by:
-            out = out.hint("rebalance", *self.partition_by)
+            # One task per partition value, so a micro-batch writes one file
+            # per folder rather than one per task that happens to hold it.
+            out = out.repartition(*[F.col(c) for c in self.partition_by])
         writer = out.write.mode("overwrite").option("compression", "snappy")
         if self.max_records_per_file:
             writer = writer.option("maxRecordsPerFile", int(self.max_records_per_file))
