@@ -169,6 +169,20 @@ def run_ingest(spark: SparkSession, root: str) -> DataFrame:
     return pipelines.read_ingest_archive(spark, outputs)
 
 
+def search_index_sync(spark: SparkSession, root: str) -> DataFrame:
+    """Stream the topic through the ingest with the index kept in step by
+    bulk requests (a file transport under the checkpoint folder stands in for
+    the index server); returns the per-batch index report."""
+    from stationpulse.sources.search_index import FileBulkTransport, IndexSync
+
+    out = fs.work_dir(spark, "index-sync")
+    target = f"{out}/index".replace("file:", "")
+    sync = IndexSync(lambda: FileBulkTransport(target), "weather", report_root=f"{out}/report")
+    now = topic_as_of(_messages(spark, root))
+    pipelines.run_ingest(_message_stream(spark, root), f"{out}/ingest", now=now, index_writer=sync)
+    return spark.read.parquet(f"{out}/report").select("batch_id", "documents", "indexed", "failed")
+
+
 def run_alerts(spark: SparkSession, root: str) -> DataFrame:
     now = topic_as_of(_messages(spark, root))
     out = fs.work_dir(spark, "alerts")

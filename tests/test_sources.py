@@ -138,3 +138,31 @@ def test_external_numbering_and_rounding(spark, tmp_root):
     assert loads == {k: v.s_no for k, v in got.items()}
     external.number_loads(df, store)  # rerunning stored loads changes nothing
     assert external.read_numbered_loads(spark, store).count() == 5
+
+
+def test_backfill_reports_and_sync_retries(spark, tmp_root):
+    from stationpulse.sources.search_index import IndexRejected, IndexSync, backfill_index
+
+    rows = [(1, i, "low", 1700000000 + i, 50, 60, 7) for i in range(1500)]
+    docs = index_documents(spark.createDataFrame(rows, READINGS))
+    rep = backfill_index(docs, lambda: FileBulkTransport(f"{tmp_root}/b"), "weather").first()
+    assert (rep.rows_read, rep.indexed, rep.failed, rep.stored) == (1500, 1500, 0, 1500)
+
+    live = spark.createDataFrame(
+        [("1:1", 1, 1, '{"station_id":1,\n "s_no":1} trailing')], "doc_id string, station_id bigint, s_no bigint, document string"
+    )
+    calls = f"{tmp_root}/flaky"
+
+    class Flaky(FileBulkTransport):
+        # A made-up index that refuses each document the first time it sees it.
+        def send(self, actions, sources):
+            os.makedirs(self.directory, exist_ok=True)
+            seen = len(os.listdir(self.directory))
+            super().send(actions, sources)
+            return [seen > 0] * len(sources)
+
+    IndexSync(lambda: Flaky(calls), "weather", report_root=f"{tmp_root}/r")(live, 0)
+    body = open(os.path.join(calls, sorted(os.listdir(calls))[-1])).read().splitlines()
+    assert body == ['{"index":{"_index":"weather","_id":"1:1"}}', '{"s_no":1,"station_id":1}']
+    with pytest.raises(IndexRejected):
+        IndexSync(lambda: FileBulkTransport(f"{tmp_root}/no", reject=lambda s: True), "weather", retries=1)(live, 1)
