@@ -160,6 +160,8 @@ def number_load(polls: DataFrame, day, store: str) -> bool:
     per station) rather than the whole history. A load already stored is
     left as it is. Returns True when the load was written.
     """
+    from datetime import date
+
     from stationpulse.sources import fs
 
     spark = polls.sparkSession
@@ -171,7 +173,11 @@ def number_load(polls: DataFrame, day, store: str) -> bool:
         if d < day and fs.exists(spark, f"{_marks_path(store, d)}/_SUCCESS")
     ]
     start_after = spark.read.parquet(_marks_path(store, earlier[-1])) if earlier else None
-    load = measurements(poll_date(polls).where(F.col("load_date") == F.lit(day)).drop("load_date"))
+    # A range on the stored column reaches the Parquet scan as a pushed
+    # filter, so a load reads only the row groups of its own day.
+    start = (day - date(1970, 1, 1)).days * 86400
+    one_day = polls.where((F.col("polled_at") >= F.lit(start)) & (F.col("polled_at") < F.lit(start + 86400)))
+    load = measurements(one_day)
     numbered = assign_sequence(load, usable="usable", start_after=start_after).select(
         "poll_id", "station_id", F.lit(day).alias("load_date"), "s_no"
     )
