@@ -1,0 +1,42 @@
+"""Connected components of a graph held in a DataFrame."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from stationpulse.llm.texts import stored
+
+
+def _towards_smallest(links: DataFrame) -> DataFrame:
+    """Link all larger neighbours of each node to the smallest node in its neighbourhood."""
+    both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
+    least = both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("least"))
+    linked = both.where("b > a").join(least, "a").select(F.col("b").alias("a"), F.col("least").alias("b"))
+    return linked.where("a <> b").distinct()
+
+
+def _smaller_towards_smallest(links: DataFrame) -> DataFrame:
+    """Link each node and all its smaller neighbours to the smallest of these."""
+    least = links.groupBy("a").agg(F.min("b").alias("least"))
+    moved = links.join(least, "a").select(F.col("b").alias("a"), F.col("least").alias("b")).where("a <> b")
+    return moved.unionByName(least.select("a", F.col("least").alias("b"))).distinct()
+
+
+def connected_components(links: DataFrame) -> DataFrame:
+    """``node, component`` for every node of ``links``, named after its smallest node.
+
+    ``links`` has two numeric columns ``a`` and ``b``; direction and repeats do not
+    matter. Each round moves all links towards smaller nodes, so that a chain's
+    length falls by more than half; no node's links are ever gathered in one place.
+    """
+    links = links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a <> b").distinct()
+    links, state = stored(links, "links"), None
+    while True:
+        now = links.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
+        if now == state or now[0] == 0:
+            break
+        state = now
+        links = stored(_smaller_towards_smallest(_towards_smallest(links)), "links")
+    roots = links.select(F.col("b").alias("node")).distinct().withColumn("component", F.col("node"))
+    return links.select(F.col("a").alias("node"), F.col("b").alias("component")).unionByName(roots)
