@@ -1,115 +1,98 @@
-"""Latest-value store scenarios: put/get, overwrite, many keys, restore from a
-snapshot or from the log alone, rotation-sized logs, stale versions, large
-values and the empty store."""
+"""Laws of the latest-value store, over write logs drawn at random.
+
+A log's keys are few and differ only in spacing, case or a prefix, so that writes
+meet often and inexact comparison would show. Values are made up.
+"""
 
 import datetime as dt
+import random
+
+import pytest
 
 from stationpulse.operators import latest
 from stationpulse.sources.csv_export import export_snapshot_csv, read_snapshot_csv
 from stationpulse.sources.versioned import VersionedTable
 
-T0 = dt.datetime(2026, 3, 2)
+KEYS = ["7", " 7", "7 ", "07", "station_7", "Station_7", "41", "é41"]
+WRITE = "offset bigint, key string, value string, write_ts timestamp"
+ENTRY = "key string, value string, offset bigint"
 
 
-def log(spark, writes, start=0):
-    rows = [(start + i, k, v, T0 + dt.timedelta(milliseconds=i)) for i, (k, v) in enumerate(writes)]
-    return spark.createDataFrame(rows, "offset bigint, key string, value string, write_ts timestamp")
+def drawn_log(seed, size, first=100):
+    """Offsets have gaps and the clock sometimes steps back, as in a real log."""
+    rng = random.Random(seed)
+    rows, offset, clock = [], first, dt.datetime(2026, 3, 9, 6)
+    for _ in range(size):
+        offset += rng.randint(1, 4)
+        clock += dt.timedelta(milliseconds=rng.randint(-3, 20))
+        rows.append((offset, rng.choice(KEYS), f"reading {rng.randint(0, 9)}", clock))
+    rng.shuffle(rows)
+    return rows
 
 
-def as_map(df):
-    return {r.key: r.value for r in df.collect()}
+def newest(entries):
+    """Plain-Python model: (offset, key, value) entries to the newest of each key."""
+    return {key: (value, offset) for offset, key, value in sorted(entries)}
 
 
-def test_put_get_missing(spark):
-    store = latest.changelog_latest(log(spark, [("key1", "value1"), ("key2", "value2")]))
-    assert as_map(store) == {"key1": "value1", "key2": "value2"}
-    assert latest.station_lookup(store, ["key999"]).count() == 0
-    assert latest.station_count(store).first().keys == 2
+def entries(df):
+    return {r.key: (r.value, r.offset) for r in df.collect()}
 
 
-def test_overwrite_and_exact_keys(spark):
-    writes = [("station_1", '{"temp": 80}'), ("station_1", '{"temp": 85}'), ("station_1", '{"temp": 90}'),
-              (" station_1", "spaced"), ("STATION_1", "upper")]
-    store = latest.changelog_latest(log(spark, writes))
-    assert as_map(store) == {"station_1": '{"temp": 90}', " station_1": "spaced", "STATION_1": "upper"}
-    got = latest.station_lookup(store, ["station_1", "station_1", "station_2"]).collect()
-    assert [(r.key, r.value) for r in got] == [("station_1", '{"temp": 90}')]
+@pytest.mark.parametrize("seed", [1, 2])
+def test_restored_table_is_the_newest_entry_of_snapshot_and_log(spark, seed):
+    early, late = drawn_log(seed, 30), drawn_log(seed + 10, 25, first=1000)
+    snapshot = latest.changelog_latest(spark.createDataFrame(early, WRITE)).select("key", "value", "offset")
+    log = spark.createDataFrame(late, WRITE)
+    restored = latest.restore_latest(snapshot, log)
+    expected = newest([r[:3] for r in early + late])
+    assert entries(restored) == expected
+    assert entries(latest.restore_latest(restored, log)) == expected
+    assert [r.key for r in latest.station_keys(restored).orderBy("key").collect()] == sorted(expected)
+    assert latest.station_count(restored).first()[0] == len(expected)
 
 
-def test_many_keys_and_listing(spark):
-    store = latest.changelog_latest(log(spark, [(f"station_{i}", f'{{"id":{i}}}') for i in range(1, 11)]))
-    keys = sorted(r.key for r in latest.station_keys(store).collect())
-    assert keys == sorted(f"station_{i}" for i in range(1, 11))
-    assert latest.station_lookup(store, ["station_11"]).count() == 0
+def test_log_or_snapshot_may_be_empty(spark):
+    log = spark.createDataFrame(drawn_log(3, 12), WRITE)
+    nothing = spark.createDataFrame([], ENTRY)
+    assert entries(latest.restore_latest(nothing, log)) == entries(latest.changelog_latest(log))
+    snapshot = spark.createDataFrame([("41", "old", 5)], ENTRY)
+    assert entries(latest.restore_latest(snapshot, log.limit(0))) == {"41": ("old", 5)}
+    assert latest.station_count(latest.restore_latest(nothing, log.limit(0))).first()[0] == 0
 
 
-def test_restore_from_snapshot_plus_log(spark):
-    snap = spark.createDataFrame([("station_1", '{"temp": 100}', 0), ("station_2", '{"temp": 200}', 1)],
-                                 "key string, value string, offset bigint")
-    changes = log(spark, [("station_1", '{"temp": 111}')], start=2)
-    restored = latest.restore_latest(snap, changes)
-    assert as_map(restored) == {"station_1": '{"temp": 111}', "station_2": '{"temp": 200}'}
-    again = latest.restore_latest(restored, changes)
-    assert as_map(again) == as_map(restored)
+@pytest.mark.parametrize("closed", [0.0, 0.4, 1.0])
+def test_compaction_keeps_the_open_tail_and_the_result(spark, closed):
+    rows = drawn_log(4, 40)
+    offsets = sorted(r[0] for r in rows)
+    cutoff = offsets[0] - 1 if closed == 0 else offsets[int(closed * len(offsets)) - 1]
+    log = spark.createDataFrame(rows, WRITE)
+    kept = [tuple(r) for r in latest.compact_changelog(log, cutoff).select("offset", "key", "value", "write_ts").collect()]
+    survivors = {offset for _, offset in newest([r[:3] for r in rows if r[0] <= cutoff]).values()}
+    assert sorted(kept) == sorted(r for r in rows if r[0] > cutoff or r[0] in survivors)
+    assert newest([r[:3] for r in kept]) == newest([r[:3] for r in rows])
 
 
-def test_restore_from_log_alone(spark):
-    empty = spark.createDataFrame([], "key string, value string, offset bigint")
-    changes = log(spark, [("key_a", "aaa"), ("key_b", "bbb"), ("key_a", "aaa_updated")])
-    assert as_map(latest.restore_latest(empty, changes)) == {"key_a": "aaa_updated", "key_b": "bbb"}
+def test_lookup_is_exact_and_gives_a_key_once(spark):
+    store = spark.createDataFrame([(key, f"value {i}", i) for i, key in enumerate(KEYS)], ENTRY)
+    found = latest.station_lookup(store, ["7 ", "7 ", "STATION_7", "41"]).collect()
+    assert sorted((r.key, r.value) for r in found) == [("41", "value 6"), ("7 ", "value 2")]
 
 
-def test_stale_versions_and_compaction_rounds(spark):
-    writes = [(f"key_{k}", "x" * 500 + f"_round_{r}") for r in range(5) for k in range(200)]
-    full = log(spark, writes)
-    expect = {f"key_{k}": "x" * 500 + "_round_4" for k in range(200)}
-    assert as_map(latest.changelog_latest(full)) == expect
-    cur = full
-    for cutoff in [199, 399, 599, 799, 999]:
-        cur = latest.compact_changelog(cur, cutoff)
-        assert as_map(latest.changelog_latest(cur)) == expect
-    assert cur.count() == 200
-    assert latest.compact_changelog(full, -1).count() == full.count()
-    once = latest.compact_changelog(full, 599)
-    assert sorted(r.offset for r in once.collect()) == sorted(
-        [400 + k for k in range(200)] + list(range(600, 1000))
-    )
+def test_exported_file_gives_back_every_character(spark, tmp_root):
+    texts = ["", " leading", "trailing ", "two\nlines", 'a "quoted" word', "back\\slash", "comma, semicolon;", "x" * 70_000]
+    store = spark.createDataFrame([(f"{k} {i}", t, i) for i, (k, t) in enumerate(zip(KEYS, texts, strict=True))], ENTRY)
+    store = store.unionByName(spark.createDataFrame([(" 1", "a", 90), ("1 ", "b", 91)], ENTRY))
+    path = export_snapshot_csv(store, f"{tmp_root}/export")
+    assert sorted(map(tuple, read_snapshot_csv(spark, path).collect())) == sorted((r.key, r.value) for r in store.collect())
 
 
-def test_large_value_and_csv_round_trip(spark, tmp_root):
-    big = "V" * 100_000
-    writes = [("big_key", big), ("q", 'say "hi",\nthen\\leave'), ("empty", ""), ("uni", "Überprüfung 🌧")]
-    store = latest.changelog_latest(log(spark, writes))
+def test_a_version_stays_readable_until_the_next_is_complete(spark, tmp_root):
     table = VersionedTable(spark, f"{tmp_root}/latest")
-    v = table.write(store, table.next_version())
-    reread = table.read(v)
-    assert as_map(reread)["big_key"] == big
-    path = export_snapshot_csv(reread, f"{tmp_root}/export", now=dt.datetime(2026, 3, 20, 12, 0, 0))
-    assert "20260320T120000Z" in path
-    back = read_snapshot_csv(spark, path)
-    assert as_map(back) == dict(writes)
-    import csv
-
-    with open(path.replace("file:", ""), encoding="utf-8", newline="") as fh:
-        parsed = list(csv.reader(fh))
-    assert parsed[0] == ["key", "value"]
-    assert dict(parsed[1:]) == dict(writes)
-
-
-def test_empty_store(spark):
-    empty = log(spark, []).limit(0)
-    store = latest.changelog_latest(empty)
-    assert store.count() == 0
-    assert latest.station_keys(store).count() == 0
-    assert latest.station_count(store).first().keys == 0
-
-
-def test_versions_readable_while_next_is_written(spark, tmp_root):
-    table = VersionedTable(spark, f"{tmp_root}/t")
-    first = latest.changelog_latest(log(spark, [(f"station_{i}", str(i)) for i in range(10)]))
-    v0 = table.write(first, 0)
-    readers = [table.read() for _ in range(10)]
-    table.write(latest.changelog_latest(log(spark, [("station_0", "new")])), 1)
-    for r in readers:
-        assert r.count() == 10
-    assert table.latest() == 1 and v0 == 0
+    old = spark.createDataFrame([("41", "old", 1)], ENTRY)
+    first = table.write(old, table.next_version())
+    reader = table.read()
+    second = table.write(spark.createDataFrame([("41", "new", 2)], ENTRY), table.next_version())
+    assert second > first
+    assert entries(reader) == {"41": ("old", 1)}
+    assert entries(table.read()) == {"41": ("new", 2)}
