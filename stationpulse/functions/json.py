@@ -28,6 +28,10 @@ DUPLICATE_KEYS_CONF = "spark.sql.variant.allowDuplicateKeys"
 # White space a JSON reader skips before the first token.
 _JSON_BLANK = r"^[ \t\r\n]*$"
 
+# Text that stands for a number. Casts alone would also take suffixes such as "7d".
+_NUMBER = r"^\s*[-+]?(\d+\.?\d*|\.\d+)([eE][-+]?\d+)?\s*$"
+_BOUNDS = {"bigint": 2.0**63, "int": 2.0**31}
+
 
 def enable_lenient_json(spark: SparkSession) -> None:
     """Let variant parsing accept repeated keys (last one wins)."""
@@ -70,8 +74,10 @@ def is_object(v: Column) -> Column:
 
 def _integral(v: Column, path: str, sql_type: str) -> Column:
     exact = F.try_variant_get(v, path, sql_type)
-    as_double = F.try_variant_get(v, path, "double")
-    truncated = F.when(~F.isnan(as_double), as_double.try_cast(sql_type))
+    as_double = F.when(F.try_variant_get(v, path, "string").rlike(_NUMBER), F.try_variant_get(v, path, "double"))
+    # A cast would bring a value just outside the type's range back to its edge.
+    in_range = (F.ceil(as_double) >= -_BOUNDS[sql_type]) & (F.floor(as_double) < _BOUNDS[sql_type])
+    truncated = F.when(in_range, as_double.try_cast(sql_type))
     return F.coalesce(exact, truncated, F.lit(0).cast(sql_type))
 
 

@@ -69,8 +69,8 @@ def alert_columns(now: datetime | Column | None = None) -> list[Column]:
 def rain_alerts(messages: DataFrame, threshold: int = DEFAULT_THRESHOLD, now: datetime | Column | None = None) -> DataFrame:
     """One alert per record (landed copies once) whose humidity exceeds
     ``threshold``."""
-    cands = alert_candidates(messages).dropDuplicates(["partition", "offset"])
-    return cands.where(is_alert(threshold)).select(*alert_columns(now))
+    alerts = alert_candidates(messages).where(is_alert(threshold)).dropDuplicates(["partition", "offset"])
+    return alerts.select(*alert_columns(now))
 
 
 def alert_message(alerts: DataFrame) -> DataFrame:
@@ -82,10 +82,9 @@ def alert_message(alerts: DataFrame) -> DataFrame:
 def rain_alerts_daily(messages: DataFrame, threshold: int = DEFAULT_THRESHOLD) -> DataFrame:
     """Alerts per station and UTC day of the reading's own timestamp (null day
     for timestamps outside years 1 to 9999): ``alerts, max_humidity``."""
-    cands = alert_candidates(messages).dropDuplicates(["partition", "offset"])
+    alerts = alert_candidates(messages).where(is_alert(threshold)).dropDuplicates(["partition", "offset"])
     return (
-        cands.where(is_alert(threshold))
-        .withColumn("date", utc_date(F.col("status_timestamp")))
+        alerts.withColumn("date", utc_date(F.col("status_timestamp")))
         .groupBy("station_id", "date")
         .agg(F.count(F.lit(1)).alias("alerts"), F.max("humidity").alias("max_humidity"))
     )

@@ -24,7 +24,8 @@ from stationpulse.operators import alerts as alert_ops
 from stationpulse.operators import analytics, encode, external, ingest, latest, topic_quality
 from stationpulse.sources import archive as archive_io
 from stationpulse.sources import csv_export, fs, tables
-from stationpulse.sources.topic import read_messages_stream, table_stream_location
+from stationpulse.sources.search_index import FileBulkTransport, IndexSync, backfill_index
+from stationpulse.sources.topic import read_messages_stream, table_stream_location, write_messages
 from stationpulse.sources.versioned import VersionedTable
 from stationpulse.streaming import pipelines
 
@@ -53,6 +54,18 @@ def _readings(spark: SparkSession, root: str) -> DataFrame:
     return tables.archived_readings(spark, root)
 
 
+def _published(spark: SparkSession, name: str, rows: DataFrame, key: str, value: str) -> DataFrame:
+    """Store ``rows``, publish ``key`` and ``value`` of each as a message, and return the stored rows.
+
+    Both lie in a new folder ``name-...`` of the shared folder: ``rows`` and ``topic``.
+    """
+    out = fs.work_dir(spark, name)
+    rows.write.parquet(f"{out}/rows")
+    stored = spark.read.parquet(f"{out}/rows")
+    write_messages(stored.select(F.col(key).alias("key"), F.col(value).alias("value")), f"{out}/topic")
+    return stored
+
+
 def _store(spark: SparkSession, root: str) -> DataFrame:
     return latest.restore_latest(tables.store_snapshot(spark, root), tables.changelog(spark, root))
 
@@ -90,12 +103,13 @@ def process_with_retry(spark: SparkSession, root: str) -> DataFrame:
 
 def invalid_envelopes(spark: SparkSession, root: str) -> DataFrame:
     m = _messages(spark, root)
-    return ingest.invalid_envelopes(m, topic_as_of(m))
+    return _published(spark, "invalid", ingest.invalid_envelopes(m, topic_as_of(m)), "original_key", "envelope")
 
 
 def dead_letter_envelopes(spark: SparkSession, root: str) -> DataFrame:
     m = _messages(spark, root)
-    return ingest.dead_letter_envelopes(m, topic_as_of(m))
+    envelopes = ingest.dead_letter_envelopes(m, topic_as_of(m))
+    return _published(spark, "dead-letter", envelopes, "original_key", "envelope")
 
 
 def latest_status(spark: SparkSession, root: str) -> DataFrame:
@@ -109,7 +123,12 @@ def ingest_counters(spark: SparkSession, root: str) -> DataFrame:
 
 
 def index_live_documents(spark: SparkSession, root: str) -> DataFrame:
-    return encode.live_documents(ingest.accepted_records(_messages(spark, root)))
+    """Index the accepted records as bulk files in the shared folder; return the documents."""
+    out = fs.work_dir(spark, "index-live")
+    encode.live_documents(ingest.accepted_records(_messages(spark, root))).write.parquet(f"{out}/documents")
+    documents = spark.read.parquet(f"{out}/documents")
+    IndexSync(lambda: FileBulkTransport(f"{out}/index"), "weather", report_root=f"{out}/report")(documents, 0)
+    return documents
 
 
 def stale_latest_stations(spark: SparkSession, root: str) -> DataFrame:
@@ -173,11 +192,8 @@ def search_index_sync(spark: SparkSession, root: str) -> DataFrame:
     """Stream the topic through the ingest with the index kept in step by
     bulk requests (a file transport under the checkpoint folder stands in for
     the index server); returns the per-batch index report."""
-    from stationpulse.sources.search_index import FileBulkTransport, IndexSync
-
     out = fs.work_dir(spark, "index-sync")
-    target = f"{out}/index".replace("file:", "")
-    sync = IndexSync(lambda: FileBulkTransport(target), "weather", report_root=f"{out}/report")
+    sync = IndexSync(lambda: FileBulkTransport(f"{out}/index"), "weather", report_root=f"{out}/report")
     now = topic_as_of(_messages(spark, root))
     pipelines.run_ingest(_message_stream(spark, root), f"{out}/ingest", now=now, index_writer=sync)
     return spark.read.parquet(f"{out}/report").select("batch_id", "documents", "indexed", "failed")
@@ -352,11 +368,19 @@ def approx_station_count_daily(spark: SparkSession, root: str) -> DataFrame:
 
 
 def republish_archive(spark: SparkSession, root: str) -> DataFrame:
-    return encode.republish_archive(_readings(spark, root))
+    return _published(spark, "republished", encode.republish_archive(_readings(spark, root)), "key", "value")
 
 
 def index_backfill(spark: SparkSession, root: str) -> DataFrame:
-    return encode.index_documents(_readings(spark, root))
+    """Load the archive into a new index, as bulk files in the shared folder; return the documents.
+
+    The counts of rows read and documents indexed, failed and stored lie beside them.
+    """
+    out = fs.work_dir(spark, "index-backfill")
+    documents = encode.index_documents(_readings(spark, root))
+    report = backfill_index(documents, lambda: FileBulkTransport(f"{out}/index"), "weather-archive")
+    report.write.parquet(f"{out}/report")
+    return documents
 
 
 def archive_rewrite(spark: SparkSession, root: str) -> DataFrame:
@@ -371,7 +395,7 @@ def archive_rewrite(spark: SparkSession, root: str) -> DataFrame:
 
 
 def ingest_external_observations(spark: SparkSession, root: str) -> DataFrame:
-    return external.external_messages(tables.api_responses(spark, root))
+    return _published(spark, "external", external.external_messages(tables.api_responses(spark, root)), "key", "value")
 
 
 def external_poll_failures(spark: SparkSession, root: str) -> DataFrame:

@@ -15,7 +15,6 @@ earlier batches. Rewrites go to a new :class:`VersionedTable` version.
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -29,7 +28,7 @@ from stationpulse.sources.versioned import VersionedTable
 
 DEFAULT_BATCH_ROWS = 10_000
 DEFAULT_TARGET_FILE_BYTES = 128 * 1024 * 1024
-MAX_REWRITE_SLICES = 100_000
+ADVISORY_SIZE_CONF = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
 
 
 class ArchiveNotFound(FileNotFoundError):
@@ -69,7 +68,8 @@ def read_archive(spark: SparkSession, root: str) -> DataFrame:
     entries = [name for name, is_dir in fs.list_dir(spark, root) if is_dir]
     parts: list[DataFrame] = []
     hive = [e for e in entries if e.startswith("station_id=") or e.startswith("batch_id=")]
-    legacy = [e for e in entries if e.startswith("station_") and not e.startswith("station_id=")]
+    other = [name for name, is_dir in fs.list_dir(spark, root) if name not in hive and not name.startswith(("_", "."))]
+    other = [name for name in other if name in entries or name.endswith(".parquet")]
     if hive:
         extra = ["batch_id"] if any(e.startswith("batch_id=") for e in hive) else []
         df = (
@@ -78,17 +78,17 @@ def read_archive(spark: SparkSession, root: str) -> DataFrame:
             .parquet(*[f"{root}/{e}" for e in hive])
         )
         parts.append(_flat(df))
-    if legacy:
+    if not hive:
+        # One recursive listing covers every folder, however many stations there are.
+        df = spark.read.option("recursiveFileLookup", "true").option("pathGlobFilter", "*.parquet").parquet(root)
+        parts.append(_flat(df))
+    elif other:
         df = (
             spark.read.option("recursiveFileLookup", "true")
             .option("pathGlobFilter", "*.parquet")
-            .parquet(*[f"{root}/{e}" for e in legacy])
+            .parquet(*[f"{root}/{name}" for name in other])
         )
         parts.append(_flat(df))
-    if not parts:
-        # Plain files directly under the root.
-        df = spark.read.option("recursiveFileLookup", "true").option("pathGlobFilter", "*.parquet").parquet(root)
-        parts.append(_flat(df))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
@@ -123,11 +123,6 @@ def write_archive(
     writer.parquet(root)
 
 
-def estimated_bytes(df: DataFrame) -> int:
-    """Catalyst's size estimate of a DataFrame (the file sizes for a scan)."""
-    return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-
-
 def rewrite_archive(
     readings: DataFrame,
     target_root: str,
@@ -137,27 +132,26 @@ def rewrite_archive(
     """Write a new archive version partitioned by ``date`` with files of about
     ``target_file_bytes``.
 
-    Rows are range-partitioned on ``(date, station_id, s_no)``: every task
-    writes one contiguous slice, files come out of similar size even when one
-    day or station is far larger than the rest, and rows inside a file are
-    sorted by station, so station filters skip row groups. Readers switch to
-    the version only once its commit marker exists.
+    Rows are rebalanced by date while the job runs: days that are small share a
+    task, and a day beyond the target is split. The size is measured on the rows in
+    transit; compressed columns make files somewhat smaller. Rows inside a file are
+    sorted by station, so station filters skip row groups. Readers switch to the
+    version only once its commit marker exists.
     """
     spark = readings.sparkSession
     table = VersionedTable(spark, target_root)
     v = table.next_version() if version is None else version
     flat = readings.select(*READING_COLUMNS).withColumn("date", utc_date(F.col("status_timestamp")))
-    size = estimated_bytes(readings)
-    if size >= 1 << 62:
-        # No size known (a local or derived relation): one slice per core.
-        n = spark.sparkContext.defaultParallelism
-    else:
-        n = max(1, math.ceil(size / max(1, int(target_file_bytes))))
-    n = int(min(n, MAX_REWRITE_SLICES))
-    ordered = flat.repartitionByRange(n, "date", "station_id", "s_no").sortWithinPartitions(
-        "date", "station_id", "s_no"
-    )
-    table.write(ordered, v, partition_by=["date"])
+    before = spark.conf.get(ADVISORY_SIZE_CONF, None)
+    spark.conf.set(ADVISORY_SIZE_CONF, str(int(target_file_bytes)))
+    try:
+        ordered = flat.hint("rebalance", "date").sortWithinPartitions("date", "station_id", "s_no")
+        table.write(ordered, v, partition_by=["date"])
+    finally:
+        if before is None:
+            spark.conf.unset(ADVISORY_SIZE_CONF)
+        else:
+            spark.conf.set(ADVISORY_SIZE_CONF, before)
     return table, v
 
 

@@ -22,6 +22,8 @@ CSV_OPTIONS = {
     "emptyValue": "",
     "lineSep": "\n",
     "encoding": "UTF-8",
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
 }
 
 
@@ -43,7 +45,7 @@ def export_snapshot_csv(latest: DataFrame, out_dir: str, now: datetime | None =
     staging = f"{out_dir.rstrip('/')}/_staging-{export_name(now)[:-4]}"
     (
         latest.select("key", "value")
-        .coalesce(1)
+        .repartition(1)  # unlike coalesce, this leaves the work before the write parallel
         .write.mode("overwrite")
         .options(**CSV_OPTIONS)
         .csv(staging)

@@ -2,15 +2,10 @@
 
 Every pipeline reads a streaming DataFrame (Kafka, or landed files through
 :func:`stationpulse.sources.topic.read_messages_stream`), applies the same
-column expressions as the batch operators, keeps state in Spark's state
-store (exact deduplication, running aggregates) and writes through the
-idempotent sinks of :mod:`stationpulse.streaming.sinks`, so a restart from
-the checkpoint or a replayed micro-batch never loses or doubles output.
-
-Deduplication keeps the first record the state store sees for a key. Within
-a micro-batch that is the first arrival when the source delivers each topic
-partition in offset order, which Kafka does and which landed files sorted by
-arrival do.
+column expressions as the batch operators and writes through the idempotent
+sinks of :mod:`stationpulse.streaming.sinks`, so a restart from the checkpoint
+or a replayed micro-batch never loses or doubles output. Repeated readings are
+dropped by :mod:`stationpulse.streaming.arrivals`, which keeps first arrivals.
 """
 
 from __future__ import annotations
@@ -28,14 +23,12 @@ from stationpulse.operators.ingest import (
     ACCEPTED,
     DEAD_LETTER,
     DECODED_COLUMNS,
-    DEFAULT_MAX_ATTEMPTS,
     VALID,
     envelope_dead_letter,
     envelope_invalid,
-    timestamp_guard_error,
-    with_decoded,
 )
 from stationpulse.operators.latest import latest_by_key
+from stationpulse.streaming.arrivals import FirstArrivals
 from stationpulse.streaming.sinks import BatchFolderSink, UpsertSink, run_available
 
 DEFAULT_TRIGGER = "30 seconds"
@@ -50,47 +43,6 @@ def _start(df: DataFrame, sink, checkpoint: str, mode: str, available_now: bool,
     return writer.start()
 
 
-# --------------------------------------------------------------------------
-# Stream-side classification
-# --------------------------------------------------------------------------
-
-
-def classified_stream(messages: DataFrame, horizon: str | None = None) -> DataFrame:
-    """Decode a topic stream and drop repeats with one stateful operator.
-
-    Valid records are keyed by ``(station_id, s_no)``, invalid ones by their
-    own ``(partition, offset)``, so landed copies and redeliveries go in the
-    same step. With ``horizon`` (for example ``"1 hour"``) keys are
-    remembered only that long, measured on ``arrival_ts``, which bounds the
-    state.
-    """
-    df = with_decoded(messages).drop("_json")
-    is_valid = F.col("kind") == VALID
-    df = (
-        df.withColumn("_k0", is_valid)
-        .withColumn("_k1", F.when(is_valid, F.col("station_id")).otherwise(F.col("partition").cast("bigint")))
-        .withColumn("_k2", F.when(is_valid, F.col("s_no")).otherwise(F.col("offset")))
-    )
-    keys = ["_k0", "_k1", "_k2"]
-    if horizon:
-        deduped = df.withWatermark("arrival_ts", horizon).dropDuplicatesWithinWatermark(keys)
-    else:
-        deduped = df.dropDuplicates(keys)
-    err = F.when(is_valid, timestamp_guard_error(F.col("status_timestamp")))
-    out = deduped.drop(*keys).withColumn("error", err)
-    outcome = (
-        F.when(~is_valid, F.col("kind"))
-        .when(F.col("error").isNotNull(), F.lit(DEAD_LETTER))
-        .otherwise(F.lit(ACCEPTED))
-    )
-    attempts = F.when(F.col("error").isNotNull(), F.lit(DEFAULT_MAX_ATTEMPTS)).when(is_valid, F.lit(1))
-    return out.withColumn("outcome", outcome).withColumn("attempts", attempts.cast("int"))
-
-
-def accepted_stream(messages: DataFrame, horizon: str | None = None) -> DataFrame:
-    return classified_stream(messages, horizon).where(F.col("outcome") == ACCEPTED)
-
-
 # --------------------------------------------------------------------------
 # Ingest
 # --------------------------------------------------------------------------
@@ -127,6 +79,20 @@ class IngestOutputs:
         return f"{self.root}/_checkpoint"
 
 
+def with_first_arrivals(keys_root: str, body, horizon_seconds: int | None = None):
+    """A ``foreachBatch`` body that hands only new records, with their outcome, to ``body``."""
+    arrivals = FirstArrivals(keys_root, horizon_seconds)
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        fresh = arrivals.keep(batch, batch_id)
+        try:
+            body(fresh, batch_id)
+        finally:
+            fresh.unpersist()
+
+    return write
+
+
 def ingest_batch(outputs: IngestOutputs, now: datetime | Column | None = None, index_writer=None):
     """The ``foreachBatch`` body of the ingest: archive accepted readings
     under their own date, route rejects and dead letters, index accepted
@@ -183,7 +149,6 @@ def run_ingest(
     messages: DataFrame,
     output_root: str,
     now: datetime | Column | None = None,
-    horizon: str | None = None,
     available_now: bool = True,
     trigger: str | None = None,
     index_writer=None,
@@ -191,8 +156,8 @@ def run_ingest(
     """Start the ingest stream; returns the query (finished when
     ``available_now``) and the :class:`IngestOutputs`."""
     outputs = IngestOutputs(output_root.rstrip("/"))
-    stream = classified_stream(messages, horizon)
-    q = _start(stream, ingest_batch(outputs, now, index_writer), outputs.checkpoint, "append", available_now, trigger)
+    body = with_first_arrivals(f"{outputs.root}/_keys", ingest_batch(outputs, now, index_writer))
+    q = _start(messages, body, outputs.checkpoint, "append", available_now, trigger)
     if available_now:
         run_available(q)
     return q, outputs
@@ -219,12 +184,12 @@ def alert_stream(
     messages: DataFrame, threshold: int = alert_ops.DEFAULT_THRESHOLD, copies_horizon: str | None = None
 ) -> DataFrame:
     """Alert candidates of a raw topic stream, landed copies once."""
-    cands = alert_ops.alert_candidates(messages)
+    cands = alert_ops.alert_candidates(messages).where(alert_ops.is_alert(threshold))
     if copies_horizon:
         cands = cands.withWatermark("arrival_ts", copies_horizon).dropDuplicatesWithinWatermark(["partition", "offset"])
     else:
         cands = cands.dropDuplicates(["partition", "offset"])
-    return cands.where(alert_ops.is_alert(threshold))
+    return cands
 
 
 def run_alerts(
@@ -293,9 +258,15 @@ def run_alerts_per_hour(
 def run_battery_distribution(messages: DataFrame, output_root: str, available_now: bool = True, trigger=None):
     """Running counts of accepted readings per battery status."""
     root = output_root.rstrip("/")
-    counts = accepted_stream(messages).groupBy("battery_status").agg(F.count(F.lit(1)).alias("readings"))
-    sink = UpsertSink(f"{root}/battery", key=["battery_status"])
-    q = _start(counts, sink.write, f"{root}/_checkpoint", "update", available_now, trigger)
+    key, readings = ["battery_status"], F.sum("readings").alias("readings")
+    sink = UpsertSink(f"{root}/battery", key=key, combine=[readings])
+
+    def write(fresh: DataFrame, batch_id: int) -> None:
+        accepted = fresh.where(F.col("outcome") == ACCEPTED)
+        sink.write(accepted.groupBy(*key).agg(F.count(F.lit(1)).alias("readings")), batch_id)
+
+    body = with_first_arrivals(f"{root}/_keys", write)
+    q = _start(messages, body, f"{root}/_checkpoint", "append", available_now, trigger)
     if available_now:
         run_available(q)
     return q, sink
@@ -305,11 +276,17 @@ def run_drop_rate(messages: DataFrame, output_root: str, available_now: bool = T
     """Running per-station ``min(s_no), max(s_no)`` and count of accepted
     readings; drop figures are derived when reading the table."""
     root = output_root.rstrip("/")
-    figures = accepted_stream(messages).groupBy("station_id").agg(
-        F.min("s_no").alias("min_s_no"), F.max("s_no").alias("max_s_no"), F.count(F.lit(1)).alias("received")
-    )
-    sink = UpsertSink(f"{root}/drop_rate", key=["station_id"])
-    q = _start(figures, sink.write, f"{root}/_checkpoint", "update", available_now, trigger)
+    so_far = [F.min("min_s_no").alias("min_s_no"), F.max("max_s_no").alias("max_s_no"), F.sum("received").alias("received")]
+    sink = UpsertSink(f"{root}/drop_rate", key=["station_id"], combine=so_far)
+
+    def write(fresh: DataFrame, batch_id: int) -> None:
+        figures = fresh.where(F.col("outcome") == ACCEPTED).groupBy("station_id").agg(
+            F.min("s_no").alias("min_s_no"), F.max("s_no").alias("max_s_no"), F.count(F.lit(1)).alias("received")
+        )
+        sink.write(figures, batch_id)
+
+    body = with_first_arrivals(f"{root}/_keys", write)
+    q = _start(messages, body, f"{root}/_checkpoint", "append", available_now, trigger)
     if available_now:
         run_available(q)
     return q, sink
@@ -329,22 +306,20 @@ def run_latest_from_changelog(changelog: DataFrame, output_root: str, available_
 
 
 def run_dedup_with_horizon(
-    messages: DataFrame, output_root: str, horizon: str = "1 hour", available_now: bool = True, trigger=None
+    messages: DataFrame, output_root: str, horizon_seconds: int = 3600, available_now: bool = True, trigger=None
 ):
-    """Valid decoded records with repeats removed while their key is
-    remembered (``horizon`` on ``arrival_ts``); state stays bounded. Landed
-    copies share their key and go in the same step."""
+    """Valid decoded records with repeats removed while their key is remembered.
+
+    Keys kept more than ``horizon_seconds`` before a batch's first arrival are no
+    longer read, so what a batch has to compare with stays bounded."""
     root = output_root.rstrip("/")
-    kept = (
-        with_decoded(messages)
-        .drop("_json")
-        .where(F.col("kind") == VALID)
-        .withWatermark("arrival_ts", horizon)
-        .dropDuplicatesWithinWatermark(["station_id", "s_no"])
-        .select("partition", "offset", *DECODED_COLUMNS)
-    )
     sink = BatchFolderSink(f"{root}/kept")
-    q = _start(kept, sink.write, f"{root}/_checkpoint", "append", available_now, trigger)
+
+    def write(fresh: DataFrame, batch_id: int) -> None:
+        sink.write(fresh.where(F.col("kind") == VALID).select("partition", "offset", *DECODED_COLUMNS), batch_id)
+
+    body = with_first_arrivals(f"{root}/_keys", write, horizon_seconds)
+    q = _start(messages, body, f"{root}/_checkpoint", "append", available_now, trigger)
     if available_now:
         run_available(q)
     return q, sink

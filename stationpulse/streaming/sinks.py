@@ -14,7 +14,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -40,9 +40,9 @@ class BatchFolderSink:
     def write(self, df: DataFrame, batch_id: int) -> None:
         out = self.transform(df) if self.transform else df
         if self.partition_by:
-            # One task per partition value, so a micro-batch writes one file
-            # per folder rather than one per task that happens to hold it.
-            out = out.repartition(*[F.col(c) for c in self.partition_by])
+            # Rows of a folder meet in one task, so a micro-batch writes few files;
+            # a folder far larger than the rest is split over several tasks.
+            out = out.hint("rebalance", *self.partition_by)
         writer = out.write.mode("overwrite").option("compression", "snappy")
         if self.max_records_per_file:
             writer = writer.option("maxRecordsPerFile", int(self.max_records_per_file))
@@ -60,12 +60,17 @@ class BatchFolderSink:
 
 
 class UpsertSink:
-    """Keyed result table updated from an ``update``-mode stream: each batch
-    carries the full current row of every key it touched."""
+    """Keyed result table updated by micro-batches.
 
-    def __init__(self, root: str, key: Iterable[str]):
+    By default a batch carries the full current row of every key it touched. With
+    ``combine`` it carries figures of its own rows only, and these aggregates join
+    them to the figures so far.
+    """
+
+    def __init__(self, root: str, key: Iterable[str], combine: Iterable[Column] = ()):
         self.root = root.rstrip("/")
         self.key = list(key)
+        self.combine = list(combine)
 
     def table(self, spark: SparkSession) -> VersionedTable:
         return VersionedTable(spark, self.root)
@@ -74,12 +79,17 @@ class UpsertSink:
         table = self.table(updates.sparkSession)
         before = table.latest_before(batch_id)
         if before is None:
-            merged = updates
-        else:
-            previous = table.read(before)
-            kept = previous.join(updates.select(*self.key), on=self.key, how="left_anti")
-            merged = kept.unionByName(updates)
-        table.write(merged, batch_id)
+            table.write(updates, batch_id)
+            return
+        previous = table.read(before)
+        if self.combine:
+            table.write(previous.unionByName(updates).groupBy(*self.key).agg(*self.combine), batch_id)
+            return
+        # One pass over the updates: of a key's two rows the batch's own wins.
+        values = [c for c in updates.columns if c not in self.key]
+        both = previous.withColumn("_new", F.lit(0)).unionByName(updates.withColumn("_new", F.lit(1)))
+        newest = both.groupBy(*self.key).agg(F.max_by(F.struct(*values), "_new").alias("_row"))
+        table.write(newest.select(*self.key, "_row.*"), batch_id)
 
     __call__ = write
 
