@@ -22,6 +22,7 @@ from bisect import bisect_left
 from collections import Counter
 from collections.abc import Iterable, Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark import SparkFiles
 from pyspark.sql import DataFrame, SparkSession
@@ -33,9 +34,9 @@ from stationpulse.llm.texts import map_texts, read_texts
 #: Words compiled into the lexicon; bounds the automaton's size and build time.
 LEXICON_WORDS = 100_000
 #: Encoded words that a Python worker remembers before it starts afresh.
-REMEMBERED_WORDS = 500_000
+REMEMBERED_WORDS = 300_000
 #: Characters of text whose words are counted together before they are passed on.
-COUNTED_CHARS = 8_000_000
+COUNTED_CHARS = 4_000_000
 
 
 def merge_word(word: bytes, vocabulary: Vocabulary) -> list[int]:
@@ -228,7 +229,7 @@ def encode_texts(docs: DataFrame, vocabulary_file: str, lexicon_words: int = LEX
 
     def start():
         encode = encoder().encode
-        return lambda text: (memoryview(encode(text)).cast("I").tolist(),)
+        return lambda text: (np.frombuffer(encode(text), np.int32),)
 
     return map_texts(docs, ["doc_id"], "token_ids array<int>", start)
 

@@ -13,7 +13,8 @@ from stationpulse.sources.tables import table_path
 
 #: A word is a run of anything but space and the controls tab to carriage return.
 WORD_GAP = r"[\x20\x09-\x0D]+"
-ASCII_LOWER = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
+#: Rows whose results a Python worker holds at once.
+SLICE_ROWS = 500
 
 
 def read_texts(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -38,7 +39,7 @@ def map_texts(
     """One output row per row of ``docs``: the ``keep`` columns, then a tuple of ``schema`` columns.
 
     ``start`` runs once per task and returns the function applied to each whole
-    text; a null text counts as empty. Rows stream through in Arrow batches.
+    text; a null text counts as empty. Rows stream through in slices of Arrow batches.
     """
     kept = docs.select(*keep)
     added = docs.sparkSession.createDataFrame([], schema).schema
@@ -53,12 +54,14 @@ def map_texts(
 
         of_text = start()
         types = [to_arrow_type(f.dataType) for f in added]
-        for batch in batches:
-            rows = [of_text(t.as_py()) for t in batch.column(width)]
-            columns = [[r[i] for r in rows] for i in range(len(types))]
-            arrays = [batch.column(i) for i in range(width)]
-            arrays += [pa.array(c, t) for c, t in zip(columns, types, strict=True)]
-            yield pa.RecordBatch.from_arrays(arrays, names=names)
+        for whole in batches:
+            for first in range(0, len(whole), SLICE_ROWS):
+                batch = whole.slice(first, SLICE_ROWS)
+                rows = [of_text(t.as_py()) for t in batch.column(width)]
+                columns = [[r[i] for r in rows] for i in range(len(types))]
+                arrays = [batch.column(i) for i in range(width)]
+                arrays += [pa.array(c, t) for c, t in zip(columns, types, strict=True)]
+                yield pa.RecordBatch.from_arrays(arrays, names=names)
 
     texts = docs.select(*keep, F.coalesce(F.col("text"), F.lit("")).alias("_whole_text"))
     return texts.mapInArrow(run, out_schema)

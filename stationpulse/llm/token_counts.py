@@ -18,7 +18,7 @@ from stationpulse.llm.byte_bpe import ID_BITS, SPLIT, Vocabulary, vocabulary_pat
 from stationpulse.llm.texts import map_texts, read_texts
 
 #: Counts of distinct words that a Python worker remembers before it starts afresh.
-REMEMBERED_WORDS = 1_000_000
+REMEMBERED_WORDS = 600_000
 
 
 def count_symbols(word: bytes, vocabulary: Vocabulary) -> int:
