@@ -29,7 +29,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stationpulse.llm.byte_bpe import ID_BITS, SPLIT, Vocabulary, vocabulary_path
-from stationpulse.llm.texts import map_texts, read_texts
+from stationpulse.llm.texts import map_texts, read_texts, stored
 
 #: Words compiled into the lexicon; bounds the automaton's size and build time.
 LEXICON_WORDS = 100_000
@@ -179,7 +179,11 @@ def _encoder(lexicon_file: str, vocabulary) -> Encoder:
 
 
 def frequent_words(docs: DataFrame, vocabulary, words: int) -> list[str]:
-    """The most frequent words over all texts, ties in alphabetical order."""
+    """The most frequent words over all texts, at most ``words`` of them.
+
+    Words of about equal frequency are taken or left together, and no executor
+    sends more than its share of the result.
+    """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pieces = vocabulary.value.pieces
@@ -202,9 +206,18 @@ def frequent_words(docs: DataFrame, vocabulary, words: int) -> list[str]:
                     chars = 0
         yield counted()
 
-    counts = docs.select("text").where("text is not null").mapInArrow(count, "word string, n long")
-    top = counts.groupBy("word").agg(F.sum("n").alias("n")).where(F.length("word") < 64)
-    return [r.word for r in top.orderBy(F.desc("n"), "word").limit(words).select("word").collect()]
+    parts = docs.select("text").where("text is not null").mapInArrow(count, "word string, n long")
+    # Eight steps for each doubling of the count: few enough to look at all of them here.
+    step = F.floor(8 * F.log2("n")).alias("step")
+    totals = parts.groupBy("word").agg(F.sum("n").alias("n")).where((F.col("n") > 1) & (F.length("word") < 64))
+    counts = stored(totals.select("word", step), "word-counts")
+    lowest, chosen = None, 0
+    for row in sorted(counts.groupBy("step").count().collect(), reverse=True):
+        chosen += row["count"]
+        if chosen > words:
+            break
+        lowest = row["step"]
+    return [] if lowest is None else [r.word for r in counts.where(F.col("step") >= lowest).select("word").collect()]
 
 
 def start_encoding(docs: DataFrame, vocabulary_file: str, lexicon_words: int = LEXICON_WORDS):
