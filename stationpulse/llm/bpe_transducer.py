@@ -15,6 +15,7 @@ import functools
 import hashlib
 import mmap
 import os
+import struct
 import tempfile
 import uuid
 from array import array
@@ -34,7 +35,7 @@ from stationpulse.llm.texts import map_texts, read_texts, stored
 #: Words compiled into the lexicon; bounds the automaton's size and build time.
 LEXICON_WORDS = 100_000
 #: Encoded words that a Python worker remembers before it starts afresh.
-REMEMBERED_WORDS = 300_000
+REMEMBERED_WORDS = 600_000
 #: Characters of text whose words are counted together before they are passed on.
 COUNTED_CHARS = 4_000_000
 
@@ -151,7 +152,7 @@ class Encoder(dict):
         ids = self.lexicon.find(raw := word.encode())
         if ids is None:
             ids = merge_word(raw, self.vocabulary)
-        packed = b"".join([i.to_bytes(4, "little") for i in ids])
+        packed = struct.pack(f"<{len(ids)}I", *ids)
         if len(word) < 64:
             self[word] = packed
         return packed
