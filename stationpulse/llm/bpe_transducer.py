@@ -1,12 +1,12 @@
 """BPE encoding through a word lexicon compiled into a minimal acyclic transducer.
 
-The corpus is split into words once to count them. Its most frequent words are
-encoded and compiled into a minimal acyclic automaton: words share their
-prefixes and suffixes, and the numbers on the arcs of a word's path add up to its
-place in a table of identifier sequences. The automaton is one flat file of
-32-bit integers that every Python worker of a machine maps into memory.
-Words outside the lexicon are merged by the vocabulary's rules, so the lexicon's
-size changes the speed and never the result.
+The corpus is cut at white space once to count its words, each with the space
+before it and the signs around it. The most frequent ones are encoded and compiled
+into a minimal acyclic automaton: words share their prefixes and suffixes, and the
+numbers on the arcs of a word's path add up to its place in a table of identifier
+sequences. The automaton is one flat file of 32-bit integers that every Python
+worker of a machine maps into memory. Words outside the lexicon are split and merged
+by the vocabulary's rules, so the lexicon's size changes the speed and never the result.
 """
 
 from __future__ import annotations
@@ -29,7 +29,7 @@ from pyspark import SparkFiles
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stationpulse.llm.byte_bpe import ID_BITS, SPLIT, Vocabulary, vocabulary_path
+from stationpulse.llm.byte_bpe import ID_BITS, RUNS, SPLIT, Vocabulary, vocabulary_path
 from stationpulse.llm.texts import map_texts, read_texts, stored
 
 #: Words compiled into the lexicon; bounds the automaton's size and build time.
@@ -41,7 +41,7 @@ COUNTED_CHARS = 4_000_000
 
 
 def merge_word(word: bytes, vocabulary: Vocabulary) -> list[int]:
-    """Identifiers of one word by the merge rules: lowest rank first, leftmost of equals."""
+    """Identifiers of one word of the split by the merge rules: lowest rank first, leftmost of equals."""
     rank_of = vocabulary.ranks.get
     ids = [vocabulary.byte_ids[b] for b in word]
     none = len(vocabulary.merged)
@@ -57,6 +57,11 @@ def merge_word(word: bytes, vocabulary: Vocabulary) -> list[int]:
     return ids
 
 
+def merge_run(run: str, vocabulary: Vocabulary) -> list[int]:
+    """Identifiers of a run, which the split may cut into several words."""
+    return [i for word in SPLIT.findall(run) for i in merge_word(word.encode(), vocabulary)]
+
+
 def compile_lexicon(entries: Iterable[tuple[bytes, list[int]]], path: str) -> None:
     """Write the minimal acyclic transducer of distinct (word, ids) entries to ``path``.
 
@@ -150,9 +155,11 @@ class Encoder(dict):
         if len(self) >= REMEMBERED_WORDS:
             self.clear()
         ids = self.lexicon.find(raw := word.encode())
-        if ids is None:
-            ids = merge_word(raw, self.vocabulary)
-        packed = struct.pack(f"<{len(ids)}I", *ids)
+        if ids is None and len(parts := SPLIT.findall(word)) > 1:
+            packed = b"".join([self[part] for part in parts])
+        else:
+            ids = merge_word(raw, self.vocabulary) if ids is None else ids
+            packed = struct.pack(f"<{len(ids)}I", *ids)
         if len(word) < 64:
             self[word] = packed
         return packed
@@ -161,7 +168,7 @@ class Encoder(dict):
         parts: list[bytes] = []
         for piece, special in self.vocabulary.pieces(text):
             if special is None:
-                parts.extend(map(self.__getitem__, SPLIT.findall(piece)))
+                parts.extend(map(self.__getitem__, RUNS.findall(piece)))
             else:
                 parts.append(special.to_bytes(4, "little"))
         return b"".join(parts)
@@ -200,7 +207,7 @@ def frequent_words(docs: DataFrame, vocabulary, words: int) -> list[str]:
             for text in batch.column(0):
                 for piece, special in pieces(text.as_py()):
                     if special is None:
-                        seen.update(SPLIT.findall(piece))
+                        seen.update(RUNS.findall(piece))
                         chars += len(piece)
                 if chars > COUNTED_CHARS:
                     yield counted()
@@ -228,7 +235,7 @@ def start_encoding(docs: DataFrame, vocabulary_file: str, lexicon_words: int = L
     words = frequent_words(docs, vocabulary, lexicon_words)
     name = f"lexicon-{uuid.uuid4().hex}"
     path = os.path.join(tempfile.mkdtemp(prefix="lexicon-"), name)
-    compile_lexicon(((raw := w.encode(), merge_word(raw, vocabulary.value)) for w in words), path)
+    compile_lexicon(((w.encode(), merge_run(w, vocabulary.value)) for w in words), path)
     spark.addFile(path)  # Spark hands the file to every executor, also to those that join later
     return lambda: _encoder(name, vocabulary)
 

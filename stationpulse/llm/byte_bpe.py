@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import os
+import re
 from collections.abc import Iterator
 
 import regex
@@ -14,6 +15,12 @@ SPLIT = regex.compile(
     r"|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+"
 )
 
+#: The characters of ``\p{White_Space}``, as a class that the plain ``re`` module knows.
+_WHITE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
+#: Other characters with the white space before them. No word crosses the start of such a
+#: run, so splitting runs one by one gives the words of the whole text.
+RUNS = re.compile(f"[{_WHITE}]*[^{_WHITE}]+|[{_WHITE}]+")
+
 ID_BITS = 24
 
 
