@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stationpulse.functions import enable_lenient_json, json_int, json_long, parse_json, utc_date
@@ -88,3 +88,17 @@ def rain_alerts_daily(messages: DataFrame, threshold: int = DEFAULT_THRESHOLD) -
         .groupBy("station_id", "date")
         .agg(F.count(F.lit(1)).alias("alerts"), F.max("humidity").alias("max_humidity"))
     )
+
+
+def alert_storms(messages: DataFrame, threshold: int = DEFAULT_THRESHOLD, multiple: float = 2.0) -> DataFrame:
+    """Hours of arrival in which a station alerts more than ``multiple`` times its ``typical`` hourly count.
+
+    ``typical`` is the exact median over the station's hours with alerts. Alerts are
+    counted per hour first, so a station's window holds one row per hour.
+    """
+    alerts = alert_candidates(messages).where(is_alert(threshold)).dropDuplicates(["partition", "offset"])
+    hourly = alerts.groupBy("station_id", F.window("arrival_ts", "1 hour").start.alias("window_start")).agg(
+        F.count("*").alias("alerts")
+    )
+    typical = F.percentile("alerts", F.lit(0.5)).over(Window.partitionBy("station_id"))
+    return hourly.withColumn("typical", typical).where(F.col("alerts") > multiple * F.col("typical"))

@@ -17,7 +17,8 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stationpulse.functions import utc_date
+from stationpulse.functions import enable_lenient_json, is_object, json_text, parse_json, utc_date
+from stationpulse.operators.ordered import DEFAULT_SEQUENCE_BUCKET, bucket_of, with_previous, with_running_count
 
 
 def latest_by_key(
@@ -130,3 +131,33 @@ def low_battery_stations(accepted: DataFrame) -> DataFrame:
     """Stations whose latest status reports exactly ``low``."""
     latest = latest_status(accepted)
     return latest.where(F.col("battery_status") == "low").select("station_id", "s_no", "status_timestamp")
+
+
+def battery_history(changelog: DataFrame, bucket_width: int = DEFAULT_SEQUENCE_BUCKET) -> DataFrame:
+    """Runs of consecutive writes of a key with the same battery status.
+
+    A run holds from ``first_offset`` up to ``next_offset``, where the key's next
+    run begins (null for its last). The status is null where the value is no JSON object.
+    """
+    enable_lenient_json(changelog.sparkSession)
+    parsed = changelog.withColumn("_json", parse_json(F.col("value")))
+    status = F.when(is_object(F.col("_json")), json_text(F.col("_json"), "$.battery_status"))
+    writes = parsed.select("key", "offset", "write_ts", status.alias("battery_status"))
+    bucket = bucket_of("offset", bucket_width)
+    writes = with_previous(writes, ["key"], ["offset"], ["offset", "battery_status"], bucket)
+    changed = F.col("prev_offset").isNull() | ~F.col("battery_status").eqNullSafe(F.col("prev_battery_status"))
+    runs = (
+        with_running_count(writes, ["key"], ["offset"], changed, bucket, name="run")
+        .groupBy("key", "run", "battery_status")
+        .agg(
+            F.min("offset").alias("first_offset"),
+            F.min_by("write_ts", "offset").alias("valid_from"),
+            F.count("*").alias("writes"),
+        )
+        .withColumn("back", -F.col("first_offset"))
+    )
+    # Seen backwards, a run's successor is its predecessor.
+    runs = with_previous(runs, ["key"], ["back"], ["first_offset"], bucket_of("back", bucket_width), prefix="next_")
+    return runs.select(
+        "key", "first_offset", F.col("next_first_offset").alias("next_offset"), "battery_status", "valid_from", "writes"
+    )

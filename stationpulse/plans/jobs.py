@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from stationpulse.functions import pct
 from stationpulse.operators import alerts as alert_ops
-from stationpulse.operators import analytics, encode, external, ingest, latest, topic_quality
+from stationpulse.operators import analytics, encode, external, ingest, latest, neighbours, repair, topic_quality
 from stationpulse.sources import archive as archive_io
 from stationpulse.sources import csv_export, fs, tables
 from stationpulse.sources.search_index import FileBulkTransport, IndexSync, backfill_index
@@ -175,6 +175,26 @@ def rain_alerts_daily(spark: SparkSession, root: str) -> DataFrame:
     return alert_ops.rain_alerts_daily(_messages(spark, root))
 
 
+def alert_storms(spark: SparkSession, root: str) -> DataFrame:
+    return alert_ops.alert_storms(_messages(spark, root))
+
+
+def repair_dead_letters(spark: SparkSession, root: str) -> DataFrame:
+    """Restore mis-scaled timestamps of dead letters; return every dead letter.
+
+    Repaired readings are appended to ``archive`` in a new folder of the shared
+    folder, the others published to ``dead-letter`` beside it.
+    """
+    m = _messages(spark, root)
+    out = fs.work_dir(spark, "repaired")
+    repair.rescale_dead_letters(m).write.parquet(f"{out}/rows")
+    rows = spark.read.parquet(f"{out}/rows")
+    archive_io.write_archive(rows.where("unit is not null").select(*ingest.DECODED_COLUMNS), f"{out}/archive")
+    dead = ingest.envelope_dead_letter(rows.where("unit is null"), topic_as_of(m))
+    write_messages(dead.select(F.col("original_key").alias("key"), F.col("envelope").alias("value")), f"{out}/dead-letter")
+    return rows.select("partition", "offset", *ingest.DECODED_COLUMNS, "unit")
+
+
 # --------------------------------------------------------------------------
 # Streams (run to completion over the table, results read back)
 # --------------------------------------------------------------------------
@@ -383,6 +403,39 @@ def index_backfill(spark: SparkSession, root: str) -> DataFrame:
     return documents
 
 
+def backfill_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Reload the index from the archive and report files, rows and documents in one row."""
+    readings = _readings(spark, root)
+    if readings.isEmpty():
+        raise archive_io.ArchiveNotFound(f"no archived readings under {root}")
+    out = fs.work_dir(spark, "backfill-counts")
+    documents = encode.index_documents(readings)
+    report = backfill_index(documents, lambda: FileBulkTransport(f"{out}/index"), "weather-archive")
+    stored = spark.read.text(f"{out}/index").count() // 2  # an action and a document a line each
+    return report.select(
+        F.lit(len(readings.inputFiles())).cast("bigint").alias("files_found"),
+        "rows_read",
+        F.col("indexed").alias("documents_indexed"),
+        F.col("failed").alias("documents_failed"),
+        F.lit(stored).cast("bigint").alias("documents_stored"),
+    )
+
+
+def archive_gap_fill(spark: SparkSession, root: str) -> DataFrame:
+    """Add the readings that only the topic still holds to a repaired archive; return them."""
+    archive = tables.read_table(spark, root, "archived_live")
+    out = fs.work_dir(spark, "gap-fill")
+    repair.missing_readings(_messages(spark, root), archive).write.parquet(f"{out}/added")
+    added = spark.read.parquet(f"{out}/added")
+    archive_io.write_archive(archive.unionByName(added.select(*archive.columns)), f"{out}/archive")
+    return added
+
+
+def external_vs_simulated_humidity(spark: SparkSession, root: str) -> DataFrame:
+    stations = tables.read_table(spark, root, "stations")
+    return neighbours.external_vs_simulated_humidity(_readings(spark, root), stations)
+
+
 def archive_rewrite(spark: SparkSession, root: str) -> DataFrame:
     """Rewrite the archive as a new date-partitioned version and read it back."""
     table, version = archive_io.rewrite_archive(_readings(spark, root), fs.work_dir(spark, "archive-rewrite"))
@@ -451,6 +504,10 @@ def compaction_rounds(spark: SparkSession, root: str) -> DataFrame:
     return current
 
 
+def battery_history(spark: SparkSession, root: str) -> DataFrame:
+    return latest.battery_history(tables.changelog(spark, root))
+
+
 def station_lookup(spark: SparkSession, root: str, keys: list[str] | None = None) -> DataFrame:
     """Latest values of the requested keys (default: the hot stations ``1``
     and ``99``, a legacy-style key and a key that does not exist)."""

@@ -78,9 +78,21 @@ STORE_SNAPSHOT = StructType(
     ]
 )
 
+# Register of stations.
+STATIONS = StructType(
+    [
+        StructField("station_id", LongType()),
+        StructField("kind", StringType()),
+        StructField("latitude", DoubleType()),
+        StructField("longitude", DoubleType()),
+    ]
+)
+
 TABLE_SCHEMAS = {
     "messages": MESSAGES,
     "archived_readings": READINGS,
+    "archived_live": READINGS,
+    "stations": STATIONS,
     "api_responses": API_RESPONSES,
     "changelog": CHANGELOG,
     "store_snapshot": STORE_SNAPSHOT,
