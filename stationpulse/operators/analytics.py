@@ -17,8 +17,8 @@ from pyspark.sql import functions as F
 
 from stationpulse.functions import pct, utc_date, utc_timestamp
 from stationpulse.operators.ordered import (
-    DAY_SECONDS,
     DEFAULT_SEQUENCE_BUCKET,
+    DEFAULT_TIME_BUCKET,
     bucket_of,
     with_previous,
     with_running_count,
@@ -213,7 +213,7 @@ def sequence_gaps(readings: DataFrame, bucket_width: int = DEFAULT_SEQUENCE_BUCK
     )
 
 
-def sequence_restarts(readings: DataFrame) -> DataFrame:
+def sequence_restarts(readings: DataFrame, bucket_seconds: int = DEFAULT_TIME_BUCKET) -> DataFrame:
     """Stations whose ``s_no`` goes down in ``(status_timestamp, s_no)``
     order: ``station_id, restarts, first_restart_ts``."""
     rows = readings.select("station_id", "status_timestamp", "s_no")
@@ -222,7 +222,7 @@ def sequence_restarts(readings: DataFrame) -> DataFrame:
         key=["station_id"],
         order=["status_timestamp", "s_no"],
         carry=["s_no"],
-        bucket=bucket_of("status_timestamp", DAY_SECONDS),
+        bucket=bucket_of("status_timestamp", bucket_seconds),
         distinct=True,
     )
     restarts = paired.where(F.col("s_no") < F.col("prev_s_no"))
@@ -287,17 +287,21 @@ def daily_weather_summary(readings: DataFrame) -> DataFrame:
     )
 
 
-def station_outages(readings: DataFrame, threshold_seconds: int = DEFAULT_OUTAGE_SECONDS) -> DataFrame:
+def station_outages(
+    readings: DataFrame,
+    threshold_seconds: int = DEFAULT_OUTAGE_SECONDS,
+    bucket_seconds: int = DEFAULT_TIME_BUCKET,
+) -> DataFrame:
     """Silences longer than ``threshold_seconds`` between consecutive distinct
     non-zero reading times of a station."""
-    times = readings.where(F.col("status_timestamp") != 0).select("station_id", "status_timestamp")
+    # Repeats go before the exchange by station: a bucket then has at most one row a second.
+    times = readings.where(F.col("status_timestamp") != 0).select("station_id", "status_timestamp").dropDuplicates()
     paired = with_previous(
         times,
         key=["station_id"],
         order=["status_timestamp"],
         carry=["status_timestamp"],
-        bucket=bucket_of("status_timestamp", DAY_SECONDS),
-        distinct=True,
+        bucket=bucket_of("status_timestamp", bucket_seconds),
     )
     gap = F.col("status_timestamp") - F.col("prev_status_timestamp")
     return paired.where(gap > threshold_seconds).select(
@@ -308,11 +312,13 @@ def station_outages(readings: DataFrame, threshold_seconds: int = DEFAULT_OUTAGE
     )
 
 
-def rain_episodes(readings: DataFrame, threshold: int = DEFAULT_RAIN_THRESHOLD) -> DataFrame:
+def rain_episodes(
+    readings: DataFrame, threshold: int = DEFAULT_RAIN_THRESHOLD, bucket_seconds: int = DEFAULT_TIME_BUCKET
+) -> DataFrame:
     """Maximal runs of consecutive readings with ``humidity > threshold`` per
     station, in ``(status_timestamp, s_no, humidity)`` order over distinct
     rows with a non-zero timestamp."""
-    rows = readings.where(F.col("status_timestamp") != 0).dropDuplicates()
+    rows = readings.where(F.col("status_timestamp") != 0)
     high = F.col("humidity") > F.lit(threshold)
     # A run is identified by the number of low readings before it.
     counted = with_running_count(
@@ -320,7 +326,8 @@ def rain_episodes(readings: DataFrame, threshold: int = DEFAULT_RAIN_THRESHOLD)
         key=["station_id"],
         order=["status_timestamp", "s_no", "humidity"],
         flag=~high,
-        bucket=bucket_of("status_timestamp", DAY_SECONDS),
+        bucket=bucket_of("status_timestamp", bucket_seconds),
+        distinct=True,
         name="_lows_before",
     )
     return (

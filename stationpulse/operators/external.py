@@ -22,7 +22,7 @@ from stationpulse.functions import (
     utc_date,
 )
 from stationpulse.operators.encode import reading_json
-from stationpulse.operators.ordered import DAY_SECONDS, bucket_of, with_running_count
+from stationpulse.operators.ordered import DEFAULT_TIME_BUCKET, bucket_of, with_running_count
 
 EXTERNAL_BATTERY = "N/A"
 POLL_ORDER = ["polled_at", "poll_id"]
@@ -66,7 +66,7 @@ def assign_sequence(
     (``station_id, max_s_no``) when given. With ``usable`` (a boolean column
     name) only those rows take a number and the others are dropped.
 
-    The numbering is a running count split by UTC day of the poll, so a
+    The numbering is a running count split by hour of the poll, so a
     station polled far more often than others is still spread over tasks.
     Filtering after the count keeps the body parse out of a pushed-down
     filter, so each body is parsed once.
@@ -77,7 +77,7 @@ def assign_sequence(
         key=["station_id"],
         order=POLL_ORDER,
         flag=flag,
-        bucket=bucket_of("polled_at", DAY_SECONDS),
+        bucket=bucket_of("polled_at", DEFAULT_TIME_BUCKET),
         name="s_no",
     )
     if usable:
