@@ -55,9 +55,19 @@ BASE_RULES = (
     Rule("access", r"AKIA[A-Z0-9]{16,}", min_length=20),
     Rule("hex", r"[0-9a-f]{24,}", min_length=24),
 )
+#: What may stand between the lines of a key, also in quoted text and in strings with escaped line ends.
+_KEY_GAP = r"""(?:[\s"'>]|\\[nr])"""
+#: A key from its first line to its END line. Where that is missing, the key ends with its base64 lines;
+#: the last of them may be short if it stands alone in its line or ends the text.
+_PRIVATE_KEY = (
+    r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----"
+    r"(?:[^-]*+(?:-(?!----)[^-]*+)*+-----END [A-Z ]{0,20}PRIVATE KEY-----"
+    rf"|(?:{_KEY_GAP}*+(?:Proc-Type|DEK-Info):[^\r\n\\]*+)*+(?:{_KEY_GAP}*+[A-Za-z0-9+/]{{16,}}+={{0,2}}+)++"
+    rf"(?:{_KEY_GAP}++(?:[A-Za-z0-9+/]{{1,15}}+={{0,2}}+\Z|(?:[A-Za-z0-9+/=]{{4}}){{1,4}}+(?=[\r\n\\\"']|\Z)))?)?"
+)
 #: Key formats with a fixed mark of their own.
 FORMAT_RULES = (
-    Rule("private_key", r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----"),
+    Rule("private_key", _PRIVATE_KEY),
     Rule("code_host", r"gh[opsur]_[A-Za-z0-9]{36,}"),
     Rule("chat_bot", r"xox[abprs]-[A-Za-z0-9-]{10,}"),
     Rule("web_token", r"eyJ[A-Za-z0-9_-]{8,}\.eyJ[A-Za-z0-9_-]{8,}\.[A-Za-z0-9_-]{8,}"),
