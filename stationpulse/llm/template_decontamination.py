@@ -32,15 +32,25 @@ NUMBER, UNIT, NAME = "\x01", "\x02", "\x03"
 def mark_slots(text: Column) -> Column:
     """The text in lower case, with a mark in front of each number, unit and name.
 
-    A name is a capitalised word inside a sentence.
+    Every capitalised word counts as a name, as a sentence may open with one.
     """
     units = "|".join(UNITS)
-    marked = F.regexp_replace(text, r"(?<=[\p{Ll},;] )(?=\p{Lu}\p{Ll})", NAME)
+    marked = F.regexp_replace(text, r"(?<![\p{L}\p{M}\p{N}])(?=\p{Lu}\p{Ll})", NAME)
     with_numbers = F.regexp_replace(marked, rf"(?<=\d) ?(?=(?i:{units})\b)", f" {UNIT}")
     with_numbers = F.regexp_replace(with_numbers, r"\d+", f" {NUMBER}$0 ")
     return F.lower(F.when(marked.rlike(r"\d"), with_numbers).otherwise(marked))
 
 
+def spellings(benchmark: DataFrame) -> DataFrame:
+    """``item_id, text`` of every item as it may stand in a document.
+
+    That is at the start or in the middle of a sentence, or without capitals.
+    """
+    first, rest = F.substring("text", 1, 1), F.expr("substring(text, 2)")
+    texts = F.array(F.concat(F.upper(first), rest), F.concat(F.lower(first), rest), F.lower("text"))
+    return benchmark.select("item_id", F.explode(F.array_distinct(texts)).alias("text")).distinct()
+
+
 def _split(text: Column) -> Column:
     """Words of letters, digits and marks; anything else separates them."""
     return F.array_remove(F.split(text, r"[^\p{L}\p{M}\p{N}\x01-\x03]+"), "")
@@ -84,7 +94,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id", windo
     Items and texts shorter than that, null ones included, are not found for sure;
     repeated benchmark rows count once.
     """
-    items = template_windows(benchmark.select("item_id", "text").distinct(), "item_id", window_words)
+    items = template_windows(spellings(benchmark), "item_id", window_words).distinct()
     items = items.select("item_id", "template", F.col("at").alias("item_at"), F.col("slots").alias("item_slots"))
     if items.limit(BROADCAST_WINDOWS + 1).count() <= BROADCAST_WINDOWS:
         items = F.broadcast(items)
