@@ -4,7 +4,7 @@ Texts are reduced to templates: numbers, names and units of measurement become
 typed placeholders. Windows of template words are joined by hash with those of the
 benchmark. A question with new parameters has the same template; whether it is the
 same question is decided by its slots: one benchmark value must stand for one value
-of the document throughout, and the reverse.
+of the document throughout. Different benchmark values may well become equal.
 """
 
 from __future__ import annotations
@@ -105,11 +105,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id", windo
     values = F.array_distinct(F.flatten(F.collect_set(filled)))
     found = hits.groupBy(*aligned).agg(F.count("*").alias("n_windows"), values.alias("values"))
 
-    def distinct(side: str) -> Column:
-        return F.size(F.array_distinct(F.transform("values", lambda v: v[side])))
-
     n_slots = F.size("values")
-    consistent = found.where((distinct("theirs") == n_slots) & (distinct("ours") == n_slots))
+    consistent = found.where(F.size(F.array_distinct(F.transform("values", lambda v: v.theirs))) == n_slots)
     return consistent.groupBy(key, "item_id").agg(
         F.max("n_windows").alias("n_windows"),
         F.max(n_slots).alias("n_slots"),
