@@ -56,22 +56,26 @@ def _split(text: Column) -> Column:
     return F.array_remove(F.split(text, r"[^\p{L}\p{M}\p{N}\x01-\x03]+"), "")
 
 
-def template_windows(texts: DataFrame, key: str, window_words: int = WINDOW_WORDS, step: int = 1) -> DataFrame:
-    """``key, at, template, slots`` of every ``step``-th window of every text.
-
-    ``template`` is the hash of the window with its slots emptied, ``slots`` their
-    values in order (empty where there is none).
-    """
+def templates(texts: DataFrame, key: str) -> DataFrame:
+    """``key, hashes, slots`` of every text: its words' hashes with slots emptied, and the slots' values."""
     marked = texts.select(key, mark_slots(F.coalesce("text", F.lit(""))).alias("marked"))
     has_slot = F.col("marked").rlike(r"[\x01-\x03]")
     emptied = F.when(has_slot, F.regexp_replace("marked", r"([\x01-\x03])[\p{L}\p{M}\p{N}]+", "$1"))
     value = F.transform(_split(F.col("marked")), lambda w: F.when(w.rlike(r"^[\x01-\x03]"), w))
-    hashes = marked.select(
+    return marked.select(
         key,
         F.transform(_split(F.coalesce(emptied, "marked")), lambda w: F.xxhash64(w)).alias("hashes"),
         F.when(has_slot, value).alias("slots"),
     )
 
+
+def template_windows(hashes: DataFrame, key: str, window_words: int = WINDOW_WORDS, step: int = 1) -> DataFrame:
+    """``key, at, template, slots`` of every ``step``-th window of every text of ``templates``.
+
+    ``template`` is the hash of the window with its slots emptied, ``slots`` their
+    values in order (empty where there is none).
+    """
+
     def window(start: Column) -> Column:
         return F.struct(
             F.xxhash64(F.slice("hashes", start, window_words)).alias("template"),
@@ -90,15 +94,25 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id", windo
     """``key, item_id, n_windows, n_slots, reworded`` of every benchmark item found in a document.
 
     An item is found where a passage of ``window_words`` + 3 template words agrees and all windows of the same alignment fill their slots consistently.
+    A shorter item is found where it stands as a whole; below ``window_words`` its slots must hold the same values, too.
     ``reworded`` tells that some slot holds another value than the benchmark's.
-    Items and texts shorter than that, null ones included, are not found for sure;
-    repeated benchmark rows count once.
+    Null and empty items are not found; repeated benchmark rows count once.
     """
-    items = template_windows(spellings(benchmark), "item_id", window_words).distinct()
-    items = items.select("item_id", "template", F.col("at").alias("item_at"), F.col("slots").alias("item_slots"))
-    if items.limit(BROADCAST_WINDOWS + 1).count() <= BROADCAST_WINDOWS:
-        items = F.broadcast(items)
-    hits = template_windows(docs, key, window_words, STEP).join(items, "template")
+    items, texts = templates(spellings(benchmark), "item_id"), templates(docs, key)
+    n_words = F.size("hashes")
+    short = items.where(n_words.between(1, window_words + STEP - 2)).select(n_words.alias("n")).distinct()
+
+    def look_up(items: DataFrame, words: int, step: int) -> DataFrame:
+        known = template_windows(items, "item_id", words).distinct()
+        known = known.select("item_id", "template", F.col("at").alias("item_at"), F.col("slots").alias("item_slots"))
+        if known.limit(BROADCAST_WINDOWS + 1).count() <= BROADCAST_WINDOWS:
+            known = F.broadcast(known)
+        return template_windows(texts, key, words, step).join(known, "template")
+
+    hits = look_up(items, window_words, STEP)
+    for n in sorted(r.n for r in short.collect()):
+        whole = look_up(items.where(n_words == n), n, 1)
+        hits = hits.union(whole if n >= window_words else whole.where("slots = item_slots"))
     aligned = [F.col(key), F.col("item_id"), (F.col("at") - F.col("item_at")).alias("shift")]
     pairs = F.arrays_zip(F.split("item_slots", " ").alias("theirs"), F.split("slots", " ").alias("ours"))
     filled = F.when(F.col("slots") != "", pairs)
