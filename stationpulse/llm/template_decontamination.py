@@ -18,6 +18,8 @@ WINDOW_WORDS = 8
 #: Of a document, every fourth window is looked up; of the benchmark, every window is known.
 #: Together they find every common passage of 11 template words (8 + 4 - 1) or more.
 STEP = 4
+#: A leak agrees in at least this share of the item's words.
+LEAST_SHARE = 0.25
 #: Benchmark windows that may be sent to every executor; more are joined by a shuffle.
 BROADCAST_WINDOWS = 2_000_000
 #: Units of measurement that are placeholders after a number.
@@ -93,7 +95,8 @@ def template_windows(hashes: DataFrame, key: str, window_words: int = WINDOW_WOR
 def find_leaks(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id", window_words: int = WINDOW_WORDS) -> DataFrame:
     """``key, item_id, n_windows, n_slots, reworded`` of every benchmark item found in a document.
 
-    An item is found where a passage of ``window_words`` + 3 template words agrees and all windows of the same alignment fill their slots consistently.
+    An item is found where a passage of ``window_words`` + 3 template words and a ``LEAST_SHARE`` of the item agrees and all windows of the same alignment fill their slots consistently.
+    In one of these windows at least half the words must be literal or all slots hold the same values, as rows of numbers are alike everywhere.
     A shorter item is found where it stands as a whole; below ``window_words`` its slots must hold the same values, too.
     ``reworded`` tells that some slot holds another value than the benchmark's.
     Null and empty items are not found; repeated benchmark rows count once.
@@ -103,11 +106,12 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id", windo
     short = items.where(n_words.between(1, window_words + STEP - 2)).select(n_words.alias("n")).distinct()
 
     def look_up(items: DataFrame, words: int, step: int) -> DataFrame:
-        known = template_windows(items, "item_id", words).distinct()
-        known = known.select("item_id", "template", F.col("at").alias("item_at"), F.col("slots").alias("item_slots"))
+        lengths = items.groupBy("item_id").agg(F.max(n_words).alias("item_words"))
+        known = template_windows(items, "item_id", words).distinct().join(lengths, "item_id")
+        known = known.select("item_id", "item_words", "template", F.col("at").alias("item_at"), F.col("slots").alias("item_slots"))
         if known.limit(BROADCAST_WINDOWS + 1).count() <= BROADCAST_WINDOWS:
             known = F.broadcast(known)
-        return template_windows(texts, key, words, step).join(known, "template")
+        return template_windows(texts, key, words, step).join(known, "template").withColumn("words", F.lit(words))
 
     hits = look_up(items, window_words, STEP)
     for n in sorted(r.n for r in short.collect()):
@@ -117,7 +121,19 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id", windo
     pairs = F.arrays_zip(F.split("item_slots", " ").alias("theirs"), F.split("slots", " ").alias("ours"))
     filled = F.when(F.col("slots") != "", pairs)
     values = F.array_distinct(F.flatten(F.collect_set(filled)))
-    found = hits.groupBy(*aligned).agg(F.count("*").alias("n_windows"), values.alias("values"))
+    telling = (F.col("slots") == F.col("item_slots")) | (2 * F.size(F.split("slots", " ")) <= F.col("words"))
+    # Looked-up windows leave up to STEP - 1 agreeing words unseen on either side.
+    agreeing = F.max("words") + STEP * (F.count_distinct("at") - 1) + 2 * (STEP - 1)
+    found = (
+        hits.groupBy(*aligned)
+        .agg(
+            F.count("*").alias("n_windows"),
+            values.alias("values"),
+            F.max(telling).alias("telling"),
+            (agreeing >= LEAST_SHARE * F.max("item_words")).alias("enough"),
+        )
+        .where("telling and enough")
+    )
 
     n_slots = F.size("values")
     consistent = found.where(F.size(F.array_distinct(F.transform("values", lambda v: v.theirs))) == n_slots)
