@@ -39,7 +39,22 @@ def map_texts(
     """One output row per row of ``docs``: the ``keep`` columns, then a tuple of ``schema`` columns.
 
     ``start`` runs once per task and returns the function applied to each whole
-    text; a null text counts as empty. Rows stream through in slices of Arrow batches.
+    text; a null text counts as empty.
+    """
+
+    def start_slices():
+        of_text = start()
+        return lambda texts: [of_text(text) for text in texts]
+
+    return map_text_slices(docs, keep, schema, start_slices)
+
+
+def map_text_slices(
+    docs: DataFrame, keep: Sequence[str], schema: str, start: Callable[[], Callable[[list[str]], list[tuple]]]
+) -> DataFrame:
+    """Like :func:`map_texts` with a function of some hundred texts at a time.
+
+    Rows stream through in slices of Arrow batches.
     """
     kept = docs.select(*keep)
     added = docs.sparkSession.createDataFrame([], schema).schema
@@ -52,12 +67,12 @@ def map_texts(
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from pyspark.sql.pandas.types import to_arrow_type
 
-        of_text = start()
+        of_texts = start()
         types = [to_arrow_type(f.dataType) for f in added]
         for whole in batches:
             for first in range(0, len(whole), SLICE_ROWS):
                 batch = whole.slice(first, SLICE_ROWS)
-                rows = [of_text(t.as_py()) for t in batch.column(width)]
+                rows = of_texts(batch.column(width).to_pylist())
                 columns = [[r[i] for r in rows] for i in range(len(types))]
                 arrays = [batch.column(i) for i in range(width)]
                 arrays += [pa.array(c, t) for c, t in zip(columns, types, strict=True)]

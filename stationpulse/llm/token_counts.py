@@ -21,8 +21,8 @@ from stationpulse.llm.texts import map_texts, read_texts
 REMEMBERED_WORDS = 600_000
 
 
-def count_symbols(word: bytes, vocabulary: Vocabulary) -> int:
-    """Number of BPE symbols that ``word`` ends up as."""
+def merge_symbols(word: bytes, vocabulary: Vocabulary) -> list[int]:
+    """The BPE symbols of ``word``, each followed by a -1 for every merge that made it."""
     rank_of, merged_id = vocabulary.ranks.get, vocabulary.merged
     ids = [vocabulary.byte_ids[b] for b in word]
     n = len(ids)
@@ -32,10 +32,9 @@ def count_symbols(word: bytes, vocabulary: Vocabulary) -> int:
         if (rank := rank_of(ids[i] << ID_BITS | ids[i + 1])) is not None:
             heap.append(rank << 32 | i)
     if not heap:
-        return n
+        return ids
     heapify(heap)
     after, before = list(range(1, n + 1)), list(range(-1, n - 1))
-    merges = 0
     while heap:
         entry = heappop(heap)
         rank, i = entry >> 32, entry & 0xFFFFFFFF
@@ -45,7 +44,6 @@ def count_symbols(word: bytes, vocabulary: Vocabulary) -> int:
             continue
         new = ids[i] = merged_id[rank]
         ids[j] = -1
-        merges += 1
         k = after[i] = after[j]
         if k < n:
             before[k] = i
@@ -54,7 +52,12 @@ def count_symbols(word: bytes, vocabulary: Vocabulary) -> int:
         h = before[i]
         if h >= 0 and (rank := rank_of(ids[h] << ID_BITS | new)) is not None:
             heappush(heap, rank << 32 | h)
-    return n - merges
+    return ids
+
+
+def count_symbols(word: bytes, vocabulary: Vocabulary) -> int:
+    """Number of BPE symbols that ``word`` ends up as: its bytes less its merges."""
+    return len(word) - merge_symbols(word, vocabulary).count(-1)
 
 
 class WordCounts(dict):
