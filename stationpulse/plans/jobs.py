@@ -243,12 +243,8 @@ def alerts_per_hour(spark: SparkSession, root: str) -> DataFrame:
 
 def dedup_with_horizon(spark: SparkSession, root: str) -> DataFrame:
     out = fs.work_dir(spark, "dedup-horizon")
-    _, sink = pipelines.run_dedup_with_horizon(_message_stream(spark, root), out)
-    schema = (
-        "partition int, offset bigint, station_id bigint, s_no bigint, battery_status string, "
-        "status_timestamp bigint, humidity int, temperature int, wind_speed int, batch_id bigint"
-    )
-    return sink.read(spark, schema).drop("batch_id")
+    pipelines.run_dedup_with_horizon(_message_stream(spark, root), out)
+    return pipelines.read_dedup_with_horizon(spark, out)
 
 
 def battery_distribution_stream(spark: SparkSession, root: str) -> DataFrame:

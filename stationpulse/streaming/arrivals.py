@@ -1,59 +1,115 @@
-"""First arrivals of a topic stream, kept exactly.
+"""First arrivals of a topic stream, exact however the topic is cut into micro-batches.
 
-Spark's own stream deduplication keeps whichever copy of a key reaches the state
-store first. Here each micro-batch is ranked by arrival, as in the batch jobs, and
-compared with the keys that earlier micro-batches kept. A batch's keys lie in a
-folder of its own, which a replay of the batch replaces and never reads.
+Spark's own stream deduplication keeps whichever copy of a key reaches the state store
+first. Here each micro-batch is ranked by arrival, as in the batch jobs, and compared
+with the records that earlier micro-batches kept. A record that arrived before the one
+kept so far takes its place: it is kept too, and the other one is listed as replaced.
+Each micro-batch writes to folders of its own, which a replay replaces and never reads.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Iterable
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stationpulse.operators.ingest import DUPLICATE, VALID, record_outcomes
+from stationpulse.operators.ingest import (
+    ARRIVAL_ORDER,
+    DECODED_COLUMNS,
+    DUPLICATE,
+    RECORD_ID,
+    VALID,
+    record_outcomes,
+)
 from stationpulse.sources import fs
 
-KEYS = "valid boolean, id long, number long, arrival_ts timestamp, batch_id long"
+KEY = ["_valid", "_id", "_number"]
+DEFAULT_LANDING_DELAY = 86_400
+#: What is known of a record that was replaced.
+REPLACED = [*ARRIVAL_ORDER, "station_id", "s_no", "battery_status", "outcome"]
+RECORDS = (
+    "key string, value string, partition int, offset bigint, arrival_ts timestamp, kind string, reason string, "
+    "station_id bigint, s_no bigint, battery_status string, status_timestamp bigint, humidity int, temperature int, "
+    "wind_speed int, error string, outcome string, attempts int, _valid boolean, _id bigint, _number bigint, batch_id bigint"
+)
+REPLACED_SCHEMA = (
+    "arrival_ts timestamp, partition int, offset bigint, station_id bigint, s_no bigint, battery_status string, "
+    "outcome string, batch_id bigint"
+)
 
 
 class FirstArrivals:
     """Keeps the first arrival of each valid ``(station_id, s_no)`` and each invalid record once.
 
-    With ``horizon_seconds`` a key counts as known only if it was kept at most that
-    long before the batch's first arrival, so that old keys need not be read, and a
-    record that arrived before the one kept earlier still counts as first.
+    With ``horizon_seconds`` a key is remembered only that long: a micro-batch compares
+    itself with records kept at most so long before its own first arrival. Folders whose
+    records are past the horizon are removed if this object wrote them, but not before
+    ``landing_delay_seconds``, by which a file may land later than others of its time.
     """
 
-    def __init__(self, root: str, horizon_seconds: int | None = None):
-        self.root = root.rstrip("/")
+    def __init__(self, root: str, horizon_seconds: int | None = None, landing_delay_seconds: int = DEFAULT_LANDING_DELAY):
+        self.records = f"{root.rstrip('/')}/records"
+        self.replaced_root = f"{root.rstrip('/')}/replaced"
         self.horizon_seconds = horizon_seconds
+        self.landing_delay_seconds = landing_delay_seconds
+        self.last_arrival: dict[str, int] = {}
+
+    def _read(self, spark: SparkSession, root: str, schema: str) -> DataFrame:
+        if not fs.exists(spark, root):
+            return spark.createDataFrame([], schema)
+        return spark.read.schema(schema).option("basePath", root).parquet(root)
 
     def keep(self, batch: DataFrame, batch_id: int) -> DataFrame:
-        """The batch's new records with their outcome; persisted, to be released by the caller."""
+        """The records that this micro-batch adds, with their outcome, as stored."""
         spark = batch.sparkSession
-        ranked = record_outcomes(batch).where(F.col("outcome") != DUPLICATE)
         valid = F.col("kind") == VALID
-        keys = {
-            "valid": valid,
-            "id": F.when(valid, F.col("station_id")).otherwise(F.col("partition").cast("long")),
-            "number": F.when(valid, F.col("s_no")).otherwise(F.col("offset")),
-        }
-        ranked = ranked.withColumns({f"_{name}": key for name, key in keys.items()})
-        if fs.exists(spark, self.root):
-            known = spark.read.schema(KEYS).parquet(self.root).where(F.col("batch_id") < batch_id)
-            same = [F.col(f"_{name}").eqNullSafe(F.col(f"known.{name}")) for name in keys]
-            if self.horizon_seconds is not None:
-                first = batch.agg(F.min(F.unix_micros("arrival_ts"))).first()[0]
-                if first is not None:
-                    oldest = F.timestamp_micros(F.lit(first - self.horizon_seconds * 1_000_000))
-                    known = known.where(F.col("arrival_ts") >= oldest)
-                same.append(F.col("known.arrival_ts") <= F.col("new.arrival_ts"))
-            condition = same[0]
-            for part in same[1:]:
-                condition = condition & part
-            ranked = ranked.alias("new").join(known.alias("known"), condition, "left_anti")
-        fresh = ranked.persist()
-        kept = fresh.select(*[F.col(f"_{name}").alias(name) for name in keys], "arrival_ts")
-        kept.write.mode("overwrite").parquet(f"{self.root}/batch_id={batch_id}")
-        return fresh
+        first = record_outcomes(batch).where(F.col("outcome") != DUPLICATE).withColumns({
+            "_valid": valid,
+            "_id": F.when(valid, F.col("station_id")).otherwise(F.col("partition").cast("long")),
+            "_number": F.when(valid, F.col("s_no")).otherwise(F.col("offset")),
+        })
+        known = self._read(spark, self.records, RECORDS).where(F.col("batch_id") < batch_id)
+        if self.horizon_seconds is not None:
+            known = self._within_horizon(batch, batch_id, known)
+        earliest = known.groupBy(*KEY).agg(F.min(F.struct(*REPLACED)).alias("_known"))
+        arrived_before = F.struct(*ARRIVAL_ORDER) < F.struct(*[F.col("_known")[c] for c in ARRIVAL_ORDER])
+        found = first.join(earliest, KEY, "left").where(F.col("_known").isNull() | arrived_before)
+        folder = f"{self.records}/batch_id={batch_id}"
+        found.write.mode("overwrite").parquet(folder)
+        stored = spark.read.schema(found.schema).parquet(folder)
+        replaced = stored.where("_known is not null")
+        if self.horizon_seconds is not None:
+            # One kept long after this record may stay.
+            distance = F.unix_micros("_known.arrival_ts") - F.unix_micros("arrival_ts")
+            replaced = replaced.where(distance <= self.horizon_seconds * 1_000_000)
+        replaced.select("_known.*").write.mode("overwrite").parquet(f"{self.replaced_root}/batch_id={batch_id}")
+        return stored.drop("_known")
+
+    def _within_horizon(self, batch: DataFrame, batch_id: int, known: DataFrame) -> DataFrame:
+        """The known records that can matter to ``batch``; removes folders that can matter to none."""
+        arrivals = batch.agg(F.min(F.unix_micros("arrival_ts")), F.max(F.unix_micros("arrival_ts"))).first()
+        if arrivals[0] is None:
+            return known
+        self.last_arrival[f"{self.records}/batch_id={batch_id}"] = arrivals[1]
+        expired = max(self.last_arrival.values()) - (self.horizon_seconds + self.landing_delay_seconds) * 1_000_000
+        for folder in [f for f, last in self.last_arrival.items() if last < expired]:
+            fs.delete(batch.sparkSession, folder)
+            del self.last_arrival[folder]
+        return known.where(F.col("arrival_ts") >= F.timestamp_micros(F.lit(arrivals[0] - self.horizon_seconds * 1_000_000)))
+
+    def replaced(self, spark: SparkSession, batch_id: int | None = None) -> DataFrame:
+        """Records that lost their place to an earlier arrival, in all micro-batches or in one."""
+        rows = self._read(spark, self.replaced_root, REPLACED_SCHEMA)
+        return rows if batch_id is None else rows.where(F.col("batch_id") == batch_id)
+
+    def without_replaced(self, rows: DataFrame, up_to: int | None = None) -> DataFrame:
+        """``rows`` with ``partition, offset`` less those that were replaced up to a micro-batch."""
+        gone = self.replaced(rows.sparkSession)
+        gone = gone if up_to is None else gone.where(F.col("batch_id") <= up_to)
+        return rows.join(gone.select(*RECORD_ID), RECORD_ID, "left_anti")
+
+    def current(self, spark: SparkSession, up_to: int, columns: Iterable[str] = ("value", *REPLACED, *DECODED_COLUMNS)) -> DataFrame:
+        """All records kept up to a micro-batch and not replaced."""
+        rows = self._read(spark, self.records, RECORDS).where(F.col("batch_id") <= up_to)
+        return self.without_replaced(rows.select(*dict.fromkeys(columns)), up_to)

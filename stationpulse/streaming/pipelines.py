@@ -10,6 +10,7 @@ dropped by :mod:`stationpulse.streaming.arrivals`, which keeps first arrivals.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import datetime
 
@@ -72,75 +73,81 @@ class IngestOutputs:
 
     @property
     def latest(self) -> UpsertSink:
-        return UpsertSink(f"{self.root}/latest", key=["key"])
+        order = F.struct("arrival_ts", "partition", "offset")
+        newest = [F.max_by(c, order).alias(c) for c in ("value", "s_no", "partition", "offset", "arrival_ts")]
+        return UpsertSink(f"{self.root}/latest", key=["key"], combine=newest)
+
+    @property
+    def arrivals(self) -> FirstArrivals:
+        return FirstArrivals(f"{self.root}/_arrivals")
 
     @property
     def checkpoint(self) -> str:
         return f"{self.root}/_checkpoint"
 
 
-def with_first_arrivals(keys_root: str, body, horizon_seconds: int | None = None):
-    """A ``foreachBatch`` body that hands only new records, with their outcome, to ``body``."""
-    arrivals = FirstArrivals(keys_root, horizon_seconds)
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        fresh = arrivals.keep(batch, batch_id)
-        try:
-            body(fresh, batch_id)
-        finally:
-            fresh.unpersist()
-
-    return write
+def update_figures(
+    arrivals: FirstArrivals, sink: UpsertSink, figures: Callable[[DataFrame], DataFrame], fresh: DataFrame, batch_id: int
+) -> None:
+    """Add the ``figures`` of a micro-batch's accepted records to a keyed table.
+
+    ``figures`` groups records by the table's key. Where an earlier arrival has replaced
+    a record, the figures of its key are counted anew from all records.
+    """
+    spark = fresh.sparkSession
+    updates = figures(fresh.where(F.col("outcome") == ACCEPTED))
+    replaced = arrivals.replaced(spark, batch_id).drop("batch_id")
+    recounted = None
+    if not replaced.isEmpty():
+        blank = {c: F.lit(None) for c in ("value", "status_timestamp", "humidity", "temperature", "wind_speed")}
+        keys = figures(replaced.withColumns(blank)).select(*sink.key)
+        whole = figures(arrivals.current(spark, batch_id).where(F.col("outcome") == ACCEPTED))
+        recounted = keys, whole.join(keys, sink.key, "left_semi")
+    sink.write(updates, batch_id, recounted)
+
+
+def newest_by_station(accepted: DataFrame) -> DataFrame:
+    """The last arrival of each station, with the station id as text for ``key``."""
+    return latest_by_key(
+        accepted.withColumn("key", F.col("station_id").cast("string")),
+        key="key",
+        order=("arrival_ts", "partition", "offset"),
+        keep=("value", "s_no", "partition", "offset", "arrival_ts"),
+    )
 
 
 def ingest_batch(outputs: IngestOutputs, now: datetime | Column | None = None, index_writer=None):
     """The ``foreachBatch`` body of the ingest: archive accepted readings
     under their own date, route rejects and dead letters, index accepted
-    documents and upsert the latest-value table."""
+    documents and upsert the latest-value table.
+
+    The index gets a document without text for one that it shall no longer hold."""
+    arrivals, latest = outputs.arrivals, outputs.latest
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        try:
-            accepted = batch.where(F.col("outcome") == ACCEPTED)
-            archive_rows = accepted.select(
-                "partition", "offset", *DECODED_COLUMNS, utc_date(F.col("status_timestamp")).alias("date")
-            )
-            outputs.archive.write(archive_rows, batch_id)
-
-            invalid = batch.where(F.col("kind") != VALID).select("key", "value", "partition", "offset", "reason")
-            outputs.invalid.write(envelope_invalid(invalid, now), batch_id)
-
-            dead = batch.where(F.col("outcome") == DEAD_LETTER)
-            outputs.dead_letter.write(envelope_dead_letter(dead, now), batch_id)
-
-            docs = live_documents(accepted)
-            if index_writer is not None:
-                index_writer(docs, batch_id)
-            else:
-                outputs.index.write(docs, batch_id)
-
-            newest = latest_by_key(
-                accepted.withColumn("key", F.col("station_id").cast("string")),
-                key="key",
-                order=("arrival_ts", "partition", "offset"),
-                keep=("value", "s_no", "partition", "offset", "arrival_ts"),
-            )
-            sink = outputs.latest
-            table = sink.table(batch.sparkSession)
-            before = table.latest_before(batch_id)
-            if before is not None:
-                # Merge with the previous version: a key keeps whichever entry
-                # arrived last.
-                previous = table.read(before)
-                newest = latest_by_key(
-                    previous.unionByName(newest),
-                    key="key",
-                    order=("arrival_ts", "partition", "offset"),
-                    keep=("value", "s_no", "partition", "offset", "arrival_ts"),
-                )
-            table.write(newest, batch_id)
-        finally:
-            batch.unpersist()
+        fresh = arrivals.keep(batch, batch_id)
+        accepted = fresh.where(F.col("outcome") == ACCEPTED)
+        archive_rows = accepted.select(
+            "partition", "offset", *DECODED_COLUMNS, utc_date(F.col("status_timestamp")).alias("date")
+        )
+        outputs.archive.write(archive_rows, batch_id)
+
+        invalid = fresh.where(F.col("kind") != VALID).select("key", "value", "partition", "offset", "reason")
+        outputs.invalid.write(envelope_invalid(invalid, now), batch_id)
+
+        dead = fresh.where(F.col("outcome") == DEAD_LETTER)
+        outputs.dead_letter.write(envelope_dead_letter(dead, now), batch_id)
+
+        # An accepted record has the id of the one it replaces; a dead letter leaves none.
+        replaced = arrivals.replaced(batch.sparkSession, batch_id).where(F.col("outcome") == ACCEPTED)
+        gone = replaced.join(dead.select("station_id", "s_no"), ["station_id", "s_no"], "left_semi")
+        docs = live_documents(accepted).unionByName(live_documents(gone.withColumn("value", F.lit(None).cast("string"))))
+        if index_writer is not None:
+            index_writer(docs, batch_id)
+        else:
+            outputs.index.write(docs, batch_id)
+
+        update_figures(arrivals, latest, newest_by_station, fresh, batch_id)
 
     return write
 
@@ -156,7 +163,7 @@ def run_ingest(
     """Start the ingest stream; returns the query (finished when
     ``available_now``) and the :class:`IngestOutputs`."""
     outputs = IngestOutputs(output_root.rstrip("/"))
-    body = with_first_arrivals(f"{outputs.root}/_keys", ingest_batch(outputs, now, index_writer))
+    body = ingest_batch(outputs, now, index_writer)
     q = _start(messages, body, outputs.checkpoint, "append", available_now, trigger)
     if available_now:
         run_available(q)
@@ -164,11 +171,26 @@ def run_ingest(
 
 
 def read_ingest_archive(spark: SparkSession, outputs: IngestOutputs) -> DataFrame:
+    """The archived readings, less those that an earlier arrival replaced."""
     schema = (
         "partition int, offset bigint, station_id bigint, s_no bigint, battery_status string, "
         "status_timestamp bigint, humidity int, temperature int, wind_speed int, date date, batch_id bigint"
     )
-    return outputs.archive.read(spark, schema).select("partition", "offset", *DECODED_COLUMNS, "date")
+    rows = outputs.arrivals.without_replaced(outputs.archive.read(spark, schema))
+    return rows.select("partition", "offset", *DECODED_COLUMNS, "date")
+
+
+def read_ingest_dead_letters(spark: SparkSession, outputs: IngestOutputs) -> DataFrame:
+    """The dead letters, less those that an earlier arrival replaced."""
+    return outputs.arrivals.without_replaced(outputs.dead_letter.read(spark)).drop("batch_id")
+
+
+def read_ingest_index(spark: SparkSession, outputs: IngestOutputs) -> DataFrame:
+    """The documents that the index holds, one for each id."""
+    newest = latest_by_key(
+        outputs.index.read(spark), key="doc_id", order=("batch_id",), keep=("station_id", "s_no", "document")
+    )
+    return newest.where(F.col("document").isNotNull())
 
 
 def read_ingest_latest(spark: SparkSession, outputs: IngestOutputs) -> DataFrame | None:
@@ -243,7 +265,9 @@ def run_alerts_per_hour(
             F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "station_id", "alerts"
         )
     )
-    sink = UpsertSink(f"{root}/alerts_per_hour", key=["window_start", "station_id"])
+    # A batch updates recent hours, so it rewrites the parts of few days.
+    day = F.date_format("window_start", "yyyy-MM-dd")
+    sink = UpsertSink(f"{root}/alerts_per_hour", key=["window_start", "station_id"], part=day)
     q = _start(counts, sink.write, f"{root}/_checkpoint", "update", available_now, trigger)
     if available_now:
         run_available(q)
@@ -255,51 +279,57 @@ def run_alerts_per_hour(
 # --------------------------------------------------------------------------
 
 
-def run_battery_distribution(messages: DataFrame, output_root: str, available_now: bool = True, trigger=None):
-    """Running counts of accepted readings per battery status."""
-    root = output_root.rstrip("/")
-    key, readings = ["battery_status"], F.sum("readings").alias("readings")
-    sink = UpsertSink(f"{root}/battery", key=key, combine=[readings])
+def _run_figures(messages, root, name, key, combine, figures, available_now, trigger):
+    """Keep ``figures`` of the accepted readings in a keyed table, updated each batch."""
+    arrivals, sink = FirstArrivals(f"{root}/_arrivals"), UpsertSink(f"{root}/{name}", key=key, combine=combine)
 
-    def write(fresh: DataFrame, batch_id: int) -> None:
-        accepted = fresh.where(F.col("outcome") == ACCEPTED)
-        sink.write(accepted.groupBy(*key).agg(F.count(F.lit(1)).alias("readings")), batch_id)
+    def write(batch: DataFrame, batch_id: int) -> None:
+        update_figures(arrivals, sink, figures, arrivals.keep(batch, batch_id), batch_id)
 
-    body = with_first_arrivals(f"{root}/_keys", write)
-    q = _start(messages, body, f"{root}/_checkpoint", "append", available_now, trigger)
+    q = _start(messages, write, f"{root}/_checkpoint", "append", available_now, trigger)
     if available_now:
         run_available(q)
     return q, sink
 
 
+def run_battery_distribution(messages: DataFrame, output_root: str, available_now: bool = True, trigger=None):
+    """Running counts of accepted readings per battery status."""
+
+    def figures(accepted: DataFrame) -> DataFrame:
+        return accepted.groupBy("battery_status").agg(F.count(F.lit(1)).alias("readings"))
+
+    so_far = [F.sum("readings").alias("readings")]
+    return _run_figures(
+        messages, output_root.rstrip("/"), "battery", ["battery_status"], so_far, figures, available_now, trigger
+    )
+
+
 def run_drop_rate(messages: DataFrame, output_root: str, available_now: bool = True, trigger=None):
     """Running per-station ``min(s_no), max(s_no)`` and count of accepted
     readings; drop figures are derived when reading the table."""
-    root = output_root.rstrip("/")
-    so_far = [F.min("min_s_no").alias("min_s_no"), F.max("max_s_no").alias("max_s_no"), F.sum("received").alias("received")]
-    sink = UpsertSink(f"{root}/drop_rate", key=["station_id"], combine=so_far)
 
-    def write(fresh: DataFrame, batch_id: int) -> None:
-        figures = fresh.where(F.col("outcome") == ACCEPTED).groupBy("station_id").agg(
+    def figures(accepted: DataFrame) -> DataFrame:
+        return accepted.groupBy("station_id").agg(
             F.min("s_no").alias("min_s_no"), F.max("s_no").alias("max_s_no"), F.count(F.lit(1)).alias("received")
         )
-        sink.write(figures, batch_id)
 
-    body = with_first_arrivals(f"{root}/_keys", write)
-    q = _start(messages, body, f"{root}/_checkpoint", "append", available_now, trigger)
-    if available_now:
-        run_available(q)
-    return q, sink
+    so_far = [F.min("min_s_no").alias("min_s_no"), F.max("max_s_no").alias("max_s_no"), F.sum("received").alias("received")]
+    return _run_figures(
+        messages, output_root.rstrip("/"), "drop_rate", ["station_id"], so_far, figures, available_now, trigger
+    )
 
 
 def run_latest_from_changelog(changelog: DataFrame, output_root: str, available_now: bool = True, trigger=None):
     """Latest value per key of a write-log stream, whatever order the writes
-    reach the job in: the state keeps the largest offset per key."""
+    reach the job in: the table keeps the largest offset per key."""
     root = output_root.rstrip("/")
-    newest = changelog.groupBy("key").agg(F.max_by(F.struct("value", "offset"), F.col("offset")).alias("_n"))
-    latest = newest.select("key", F.col("_n.value").alias("value"), F.col("_n.offset").alias("offset"))
-    sink = UpsertSink(f"{root}/latest", key=["key"])
-    q = _start(latest, sink.write, f"{root}/_checkpoint", "update", available_now, trigger)
+    newest = [F.max_by("value", "offset").alias("value"), F.max("offset").alias("offset")]
+    sink = UpsertSink(f"{root}/latest", key=["key"], combine=newest)
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        sink.write(latest_by_key(batch), batch_id)
+
+    q = _start(changelog, write, f"{root}/_checkpoint", "append", available_now, trigger)
     if available_now:
         run_available(q)
     return q, sink
@@ -310,16 +340,28 @@ def run_dedup_with_horizon(
 ):
     """Valid decoded records with repeats removed while their key is remembered.
 
-    Keys kept more than ``horizon_seconds`` before a batch's first arrival are no
-    longer read, so what a batch has to compare with stays bounded."""
+    Read the result with :func:`read_dedup_with_horizon`. Keys kept more than
+    ``horizon_seconds`` before a batch's first arrival are no longer read, so what a
+    batch has to compare with stays bounded."""
     root = output_root.rstrip("/")
-    sink = BatchFolderSink(f"{root}/kept")
+    arrivals, sink = FirstArrivals(f"{root}/_arrivals", horizon_seconds), BatchFolderSink(f"{root}/kept")
 
-    def write(fresh: DataFrame, batch_id: int) -> None:
+    def write(batch: DataFrame, batch_id: int) -> None:
+        fresh = arrivals.keep(batch, batch_id)
         sink.write(fresh.where(F.col("kind") == VALID).select("partition", "offset", *DECODED_COLUMNS), batch_id)
 
-    body = with_first_arrivals(f"{root}/_keys", write, horizon_seconds)
-    q = _start(messages, body, f"{root}/_checkpoint", "append", available_now, trigger)
+    q = _start(messages, write, f"{root}/_checkpoint", "append", available_now, trigger)
     if available_now:
         run_available(q)
     return q, sink
+
+
+def read_dedup_with_horizon(spark: SparkSession, output_root: str) -> DataFrame:
+    """The records kept so far, less those that an earlier arrival replaced."""
+    root = output_root.rstrip("/")
+    schema = (
+        "partition int, offset bigint, station_id bigint, s_no bigint, battery_status string, "
+        "status_timestamp bigint, humidity int, temperature int, wind_speed int, batch_id bigint"
+    )
+    kept = BatchFolderSink(f"{root}/kept").read(spark, schema).drop("batch_id")
+    return FirstArrivals(f"{root}/_arrivals").without_replaced(kept)

@@ -7,7 +7,8 @@ derived from its batch id and replaces what an earlier attempt left there:
 * :class:`BatchFolderSink` appends by writing ``<root>/batch_id=<n>/``;
 * :class:`UpsertSink` keeps a keyed result table as versions, where version
   ``n`` is the newest version below ``n`` with the batch's rows replacing
-  those of the same keys.
+  those of the same keys. Only the parts of the table that hold such keys are
+  written anew.
 """
 
 from __future__ import annotations
@@ -18,7 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from stationpulse.sources.versioned import VersionedTable
+from stationpulse.sources.parted import PartedTable, hash_part
 
 
 class BatchFolderSink:
@@ -64,34 +65,50 @@ class UpsertSink:
 
     By default a batch carries the full current row of every key it touched. With
     ``combine`` it carries figures of its own rows only, and these aggregates join
-    them to the figures so far.
+    them to the figures so far. ``part`` deals rows to parts of the table; keys that are
+    updated together should share one.
     """
 
-    def __init__(self, root: str, key: Iterable[str], combine: Iterable[Column] = ()):
+    def __init__(self, root: str, key: Iterable[str], combine: Iterable[Column] = (), part: Column | None = None):
         self.root = root.rstrip("/")
         self.key = list(key)
         self.combine = list(combine)
+        self.part = hash_part(self.key) if part is None else part
+        self._table: PartedTable | None = None
 
-    def table(self, spark: SparkSession) -> VersionedTable:
-        return VersionedTable(spark, self.root)
+    def table(self, spark: SparkSession) -> PartedTable:
+        if self._table is None:
+            self._table = PartedTable(spark, self.root, self.part)
+        return self._table
 
-    def write(self, updates: DataFrame, batch_id: int) -> None:
+    def write(self, updates: DataFrame, batch_id: int, recounted: tuple[DataFrame, DataFrame] | None = None) -> None:
+        """Merge ``updates``. ``recounted`` names keys and gives their rows as they shall be from now on."""
         table = self.table(updates.sparkSession)
-        before = table.latest_before(batch_id)
-        if before is None:
-            table.write(updates, batch_id)
-            return
-        previous = table.read(before)
+        updates = updates.persist()
+        try:
+            touched = updates.select(*self.key)
+            if recounted is not None:
+                touched = touched.unionByName(recounted[0].select(*self.key))
+            changed = [row[0] for row in touched.select(self.part).distinct().collect()]  # at most all parts
+            before = table.latest_before(batch_id)
+            merged = updates if before is None else self._merge(table.read(before, changed), updates)
+            if recounted is not None:
+                keys, rows = recounted
+                merged = merged.join(keys.select(*self.key).distinct(), self.key, "left_anti").unionByName(rows)
+            table.write(merged, batch_id, changed)
+        finally:
+            updates.unpersist()
+
+    __call__ = write
+
+    def _merge(self, previous: DataFrame, updates: DataFrame) -> DataFrame:
         if self.combine:
-            table.write(previous.unionByName(updates).groupBy(*self.key).agg(*self.combine), batch_id)
-            return
+            return previous.unionByName(updates).groupBy(*self.key).agg(*self.combine)
         # One pass over the updates: of a key's two rows the batch's own wins.
         values = [c for c in updates.columns if c not in self.key]
         both = previous.withColumn("_new", F.lit(0)).unionByName(updates.withColumn("_new", F.lit(1)))
         newest = both.groupBy(*self.key).agg(F.max_by(F.struct(*values), "_new").alias("_row"))
-        table.write(newest.select(*self.key, "_row.*"), batch_id)
-
-    __call__ = write
+        return newest.select(*self.key, "_row.*")
 
     def read(self, spark: SparkSession) -> DataFrame | None:
         return self.table(spark).read()

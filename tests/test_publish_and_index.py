@@ -17,13 +17,7 @@ from stationpulse.sources.search_index import FileBulkTransport, IndexSync
 from stationpulse.sources.topic import read_messages_stream
 from stationpulse.streaming import pipelines
 from tests.compare import assert_same_rows
-from tests.helpers import messages
-
-
-def reading(station, number, humidity=50, at=1772500000):
-    weather = {"humidity": humidity, "temperature": 70, "wind_speed": 3}
-    body = {"station_id": station, "s_no": number, "battery_status": "low", "status_timestamp": at, "weather": weather}
-    return json.dumps(body, separators=(",", ":"))
+from tests.helpers import messages, reading
 
 
 @pytest.fixture()

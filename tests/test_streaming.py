@@ -1,14 +1,21 @@
 """Streams over landed topic files equal the batch jobs, across a restart
 from the checkpoint and a replayed micro-batch."""
 
+import glob
 import os
+import random
+import time
 
 import pyarrow.parquet as pq
+from pyspark.sql import functions as F
 
 from stationpulse.operators import ingest, latest
+from stationpulse.operators.encode import live_documents
 from stationpulse.sources.topic import read_messages_stream
 from stationpulse.streaming import pipelines
+from stationpulse.streaming.sinks import UpsertSink
 from tests.compare import assert_same_rows
+from tests.helpers import messages, reading
 
 
 def _split_topic(data_dir, folder, parts=3):
@@ -52,18 +59,93 @@ def test_replayed_batch_leaves_no_duplicates(spark, data_dir, tmp_root):
     out = f"{tmp_root}/ingest"
     _, outputs = pipelines.run_ingest(read_messages_stream(spark, src), out)
     before = pipelines.read_ingest_archive(spark, outputs).collect()
-    # Replay batch 0 by hand with the same classified rows: the sinks rewrite
-    # the same folders instead of adding to them.
-    stream_batch = ingest.record_outcomes(spark.read.parquet(src)).where("outcome <> 'duplicate'")
-    pipelines.ingest_batch(outputs)(stream_batch, 0)
+    # Replay batch 0 by hand: the sinks rewrite the same folders instead of adding to them.
+    pipelines.ingest_batch(outputs)(spark.read.parquet(src), 0)
     after = pipelines.read_ingest_archive(spark, outputs).collect()
     assert len(after) == len(before)
     assert_same_rows(after, before)
 
 
-def test_dashboard_streams_equal_batch(spark, data_dir, tmp_root):
-    from pyspark.sql import functions as F
+def _land(batch, folder, ranges):
+    """One file for each range of offsets, in this order; each becomes a micro-batch of its own."""
+    for i, (start, end) in enumerate(ranges):
+        part = batch.where(f"offset >= {start} and offset < {end}")
+        part.coalesce(1).write.mode("append").parquet(folder)
+        for name in glob.glob(f"{folder}/*.parquet"):
+            os.utime(name, (time.time(), min(os.path.getmtime(name), 1_000_000 + i)))
+
+
+def test_earlier_arrivals_in_later_batches_take_their_place(spark, tmp_root):
+    far = 9 * 10**18
+    values = [
+        reading(1, 1, humidity=10), reading(1, 2), reading(2, 1, at=far), reading(3, 1), "no json",
+        reading(1, 1, humidity=20), reading(2, 1), reading(3, 1, at=far), reading(4, 1, battery="high"), reading(1, 3),
+        reading(1, 1, humidity=30), reading(4, 1), reading(1, 2), reading(3, 2, battery="high"), "no json",
+    ]
+    batch = messages(spark, values, keys=[None] * 15)
+    src, out = f"{tmp_root}/topic", f"{tmp_root}/ingest"
+    _land(batch, src, [(10, 15), (5, 10), (0, 5)])
+    stream = read_messages_stream(spark, src, max_files_per_trigger=1)
+    _, outputs = pipelines.run_ingest(stream, out)
+
+    accepted = ingest.accepted_records(batch)
+    columns = ["partition", "offset", *ingest.DECODED_COLUMNS]
+    assert_same_rows(pipelines.read_ingest_archive(spark, outputs).select(columns).collect(), accepted.select(columns).collect())
+    dead = pipelines.read_ingest_dead_letters(spark, outputs).select("partition", "offset", "error", "attempts")
+    assert_same_rows(dead.collect(), ingest.dead_letter_envelopes(batch).select("partition", "offset", "error", "attempts").collect())
+    assert outputs.invalid.read(spark).count() == 2
+    documents = pipelines.read_ingest_index(spark, outputs).select("doc_id", "document")
+    assert_same_rows(documents.collect(), live_documents(accepted).select("doc_id", "document").collect())
+    newest = ["key", "value", "s_no", "partition", "offset"]
+    got = pipelines.read_ingest_latest(spark, outputs).select(newest)
+    assert_same_rows(got.collect(), latest.latest_status(accepted).select(newest).collect())
+
+    _, battery = pipelines.run_battery_distribution(stream, f"{tmp_root}/battery")
+    assert_same_rows(battery.read(spark).collect(), accepted.groupBy("battery_status").count().collect())
+    _, drops = pipelines.run_drop_rate(stream, f"{tmp_root}/drops")
+    figures = accepted.groupBy("station_id").agg(F.min("s_no"), F.max("s_no"), F.count("*"))
+    assert_same_rows(drops.read(spark).collect(), figures.collect())
+
+
+def test_horizon_keeps_its_rule_over_any_order_of_batches(spark, tmp_root):
+    rng = random.Random(2)
+    seconds = sorted(rng.randint(0, 4 * 3600) for _ in range(60))
+    numbers = [rng.randint(1, 6) for _ in seconds]
+    batch = messages(spark, [reading(1, n) for n in numbers], seconds=seconds)
+    _land(batch, f"{tmp_root}/topic", [(45, 60), (15, 30), (0, 15), (30, 45)])
+    stream = read_messages_stream(spark, f"{tmp_root}/topic", max_files_per_trigger=1)
+    pipelines.run_dedup_with_horizon(stream, f"{tmp_root}/out", horizon_seconds=3600)
+    kept = {r.offset for r in pipelines.read_dedup_with_horizon(spark, f"{tmp_root}/out").collect()}
+    last: dict[int, int] = {}
+    for offset, (number, at) in enumerate(zip(numbers, seconds, strict=True)):
+        if number not in last:
+            assert offset in kept
+        elif at - last[number] <= 3600:
+            assert offset not in kept
+        if offset in kept:
+            last[number] = at
+
+
+def test_versions_share_the_parts_that_did_not_change(spark, tmp_root):
+    sink = UpsertSink(f"{tmp_root}/t", key=["id"], part=F.col("id").cast("string"))
+
+    def rows(*values):
+        return spark.createDataFrame(values, "id long, n long")
+
+    sink.write(rows((1, 1), (2, 1), (3, 1)), 0)
+    first = sink.table(spark).manifest(0)["parts"]
+    sink.write(rows((2, 5)), 1)
+    second = sink.table(spark).manifest(1)["parts"]
+    assert {p for p in first if first[p] != second[p]} == {"2"}
+    for version in range(2, 6):
+        sink.write(rows((2, version), (4, version)), version)
+    sink.write(rows((2, 7)), 5)  # a replayed micro-batch
+    assert_same_rows(sink.read(spark).collect(), [(1, 1), (2, 7), (3, 1), (4, 4)])
+    # Only parts that the last versions refer to are left.
+    assert not os.path.exists(f"{tmp_root}/t/{first['2']}") and os.path.exists(f"{tmp_root}/t/{first['1']}")
+
 
+def test_dashboard_streams_equal_batch(spark, data_dir, tmp_root):
     from stationpulse.operators import analytics
 
     src = f"{tmp_root}/topic"
