@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from stationpulse.functions import pct
 from stationpulse.operators import alerts as alert_ops
-from stationpulse.operators import analytics, encode, external, ingest, latest, neighbours, repair, topic_quality
+from stationpulse.operators import analytics, encode, external, ingest, latest, neighbours, repair, restarts, topic_quality
 from stationpulse.sources import archive as archive_io
 from stationpulse.sources import csv_export, fs, tables
 from stationpulse.sources.search_index import FileBulkTransport, IndexSync, backfill_index
@@ -230,6 +230,16 @@ def run_alerts(spark: SparkSession, root: str) -> DataFrame:
     return sink.read(spark, schema).drop("batch_id")
 
 
+def alert_notifications(spark: SparkSession, root: str) -> DataFrame:
+    """Stream the topic into rain notifications, at most one for a station in half an hour."""
+    out = fs.work_dir(spark, "notifications")
+    _, notifications = pipelines.run_notifications(_message_stream(spark, root), out)
+    message = F.format_string(alert_ops.ALERT_FORMAT, F.col("station_id"), F.col("humidity"))
+    return notifications.read(spark).select(
+        "partition", "offset", "station_id", "arrival_ts", "humidity", message.alias("message")
+    )
+
+
 def alerts_per_hour(spark: SparkSession, root: str) -> DataFrame:
     out = fs.work_dir(spark, "alerts-per-hour")
     _, sink = pipelines.run_alerts_per_hour(_message_stream(spark, root), out)
@@ -427,6 +437,16 @@ def archive_gap_fill(spark: SparkSession, root: str) -> DataFrame:
     return added
 
 
+def recover_restarted_readings(spark: SparkSession, root: str) -> DataFrame:
+    """Archive the readings that were dropped only because a restarted producer reused their numbers; return them."""
+    topic = _messages(spark, root).unionByName(tables.read_table(spark, root, "pilot_messages"))
+    out = fs.work_dir(spark, "restarted")
+    restarts.restarted_readings(topic, tables.read_table(spark, root, "producer_starts")).write.parquet(f"{out}/rows")
+    found = spark.read.parquet(f"{out}/rows")
+    archive_io.write_archive(found.select(*ingest.DECODED_COLUMNS), f"{out}/archive")
+    return found
+
+
 def external_vs_simulated_humidity(spark: SparkSession, root: str) -> DataFrame:
     stations = tables.read_table(spark, root, "stations")
     return neighbours.external_vs_simulated_humidity(_readings(spark, root), stations)

@@ -88,8 +88,15 @@ STATIONS = StructType(
     ]
 )
 
+# Starts of the stations' producers; s_no counts from 1 again from each on.
+PRODUCER_STARTS = StructType(
+    [StructField("start_id", LongType()), StructField("station_id", LongType()), StructField("started_at", LongType())]
+)
+
 TABLE_SCHEMAS = {
     "messages": MESSAGES,
+    "pilot_messages": MESSAGES,
+    "producer_starts": PRODUCER_STARTS,
     "archived_readings": READINGS,
     "archived_live": READINGS,
     "stations": STATIONS,
@@ -105,6 +112,7 @@ __all__ = [
     "DateType",
     "DoubleType",
     "MESSAGES",
+    "PRODUCER_STARTS",
     "READINGS",
     "READING_COLUMNS",
     "STORE_SNAPSHOT",

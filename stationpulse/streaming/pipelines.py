@@ -29,6 +29,8 @@ from stationpulse.operators.ingest import (
     envelope_invalid,
 )
 from stationpulse.operators.latest import latest_by_key
+from stationpulse.sources.topic import write_messages
+from stationpulse.streaming.alert_log import AlertLog, Notifications
 from stationpulse.streaming.arrivals import FirstArrivals
 from stationpulse.streaming.sinks import BatchFolderSink, UpsertSink, run_available
 
@@ -202,18 +204,6 @@ def read_ingest_latest(spark: SparkSession, outputs: IngestOutputs) -> DataFrame
 # --------------------------------------------------------------------------
 
 
-def alert_stream(
-    messages: DataFrame, threshold: int = alert_ops.DEFAULT_THRESHOLD, copies_horizon: str | None = None
-) -> DataFrame:
-    """Alert candidates of a raw topic stream, landed copies once."""
-    cands = alert_ops.alert_candidates(messages).where(alert_ops.is_alert(threshold))
-    if copies_horizon:
-        cands = cands.withWatermark("arrival_ts", copies_horizon).dropDuplicatesWithinWatermark(["partition", "offset"])
-    else:
-        cands = cands.dropDuplicates(["partition", "offset"])
-    return cands
-
-
 def run_alerts(
     messages: DataFrame,
     output_root: str,
@@ -221,59 +211,87 @@ def run_alerts(
     now: datetime | Column | None = None,
     available_now: bool = True,
     trigger: str | None = None,
-    publish=None,
+    publish: Callable[[DataFrame, int], None] | None = None,
 ):
-    """Start the stateless alert stream (plus copy removal). Alerts go to
-    ``<root>/alerts/batch_id=<n>``; ``publish(df, batch_id)`` may also send
-    the keyed alert messages to a topic."""
+    """Start the alert stream. Alerts go to ``<root>/alerts/batch_id=<n>`` and, as keyed
+    messages, to ``publish(messages, batch_id)``, by default the topic folder
+    ``<root>/topic/batch_id=<n>``."""
     root = output_root.rstrip("/")
-    sink = BatchFolderSink(f"{root}/alerts")
+    log, sink = AlertLog(root, threshold), BatchFolderSink(f"{root}/alerts")
+    publish = publish or publish_to_folder(f"{root}/topic")
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        out = batch.select(*alert_ops.alert_columns(now))
-        sink.write(out, batch_id)
-        if publish is not None:
-            publish(alert_ops.alert_message(out), batch_id)
+        alerts = log.keep(batch, batch_id).select(*alert_ops.alert_columns(now))
+        sink.write(alerts, batch_id)
+        publish(alert_ops.alert_message(alerts), batch_id)
 
-    q = _start(alert_stream(messages, threshold), write, f"{root}/_checkpoint", "append", available_now, trigger)
+    q = _start(messages, write, f"{root}/_checkpoint", "append", available_now, trigger)
     if available_now:
         run_available(q)
     return q, sink
 
 
+def publish_to_folder(root: str) -> Callable[[DataFrame, int], None]:
+    """Publish the messages of each micro-batch to a folder of its own, which a replay replaces."""
+    return lambda messages, batch_id: write_messages(messages, f"{root}/batch_id={batch_id}", mode="overwrite")
+
+
 def run_alerts_per_hour(
     messages: DataFrame,
     output_root: str,
     threshold: int = alert_ops.DEFAULT_THRESHOLD,
     available_now: bool = True,
     trigger: str | None = None,
-    lateness: str | None = None,
 ):
-    """Alert counts per station and hour of arrival, updated each batch.
-
-    Without ``lateness`` no record is ever too late (the window state is
-    kept); with it, windows older than the watermark are finalized and their
-    state dropped."""
+    """Alert counts per station and hour of arrival, updated each batch. No record is ever too late."""
     root = output_root.rstrip("/")
-    cands = alert_stream(messages, threshold)
-    if lateness:
-        cands = cands.withWatermark("arrival_ts", lateness)
-    counts = (
-        cands.groupBy(F.window("arrival_ts", "1 hour").alias("w"), "station_id")
-        .agg(F.count(F.lit(1)).alias("alerts"))
-        .select(
-            F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "station_id", "alerts"
-        )
-    )
+    log = AlertLog(root, threshold)
     # A batch updates recent hours, so it rewrites the parts of few days.
     day = F.date_format("window_start", "yyyy-MM-dd")
-    sink = UpsertSink(f"{root}/alerts_per_hour", key=["window_start", "station_id"], part=day)
-    q = _start(counts, sink.write, f"{root}/_checkpoint", "update", available_now, trigger)
+    key = ["window_start", "window_end", "station_id"]
+    sink = UpsertSink(f"{root}/alerts_per_hour", key=key, combine=[F.sum("alerts").alias("alerts")], part=day)
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        hour = F.window("arrival_ts", "1 hour")
+        counts = log.keep(batch, batch_id).groupBy(hour.alias("w"), "station_id").agg(F.count("*").alias("alerts"))
+        counts = counts.select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "station_id", "alerts")
+        sink.write(counts, batch_id)
+
+    q = _start(messages, write, f"{root}/_checkpoint", "append", available_now, trigger)
     if available_now:
         run_available(q)
     return q, sink
 
 
+def run_notifications(
+    messages: DataFrame,
+    output_root: str,
+    cooldown_seconds: int = 1800,
+    threshold: int = alert_ops.DEFAULT_THRESHOLD,
+    available_now: bool = True,
+    trigger: str | None = None,
+    publish: Callable[[DataFrame, int], None] | None = None,
+):
+    """Notify about a station's rain alerts, then stay silent about it for the cool-down.
+
+    Returns the query and the :class:`Notifications`, whose ``read`` gives the notified
+    alerts. Each is published once, like the messages of :func:`run_alerts`."""
+    root = output_root.rstrip("/")
+    log, notifications = AlertLog(root, threshold), Notifications(root, cooldown_seconds)
+    publish = publish or publish_to_folder(f"{root}/topic")
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        fresh = log.keep(batch, batch_id)
+        if not fresh.isEmpty():
+            new = notifications.decide(log, fresh, batch_id)
+            publish(alert_ops.alert_message(new.select(*alert_ops.alert_columns(F.col("arrival_ts")))), batch_id)
+
+    q = _start(messages, write, f"{root}/_checkpoint", "append", available_now, trigger)
+    if available_now:
+        run_available(q)
+    return q, notifications
+
+
 # --------------------------------------------------------------------------
 # Dashboards and the store
 # --------------------------------------------------------------------------

@@ -2,11 +2,13 @@
 from the checkpoint and a replayed micro-batch."""
 
 import glob
+import json
 import os
 import random
 import time
 
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
 from stationpulse.operators import ingest, latest
@@ -174,8 +176,45 @@ def test_alert_streams_equal_batch(spark, data_dir, tmp_root):
     want = alerts.rain_alerts(spark.read.parquet(src), now=now).collect()
     assert_same_rows(got, want)
     _, hsink = pipelines.run_alerts_per_hour(read_messages_stream(spark, src, max_files_per_trigger=1), f"{tmp_root}/h")
-    per_hour = hsink.read(spark).collect()
-    assert sum(r.alerts for r in per_hour) == len(want)
+    per_hour = hsink.read(spark).select("window_start", "station_id", "alerts")
+    messages_of_alerts = spark.read.parquet(src).dropDuplicates(["partition", "offset"])
+    timed = messages_of_alerts.join(alerts.rain_alerts(spark.read.parquet(src), now=now).drop("key"), ["partition", "offset"])
+    expected = timed.groupBy(F.date_trunc("hour", "arrival_ts"), "station_id").count()
+    assert_same_rows(per_hour.collect(), expected.collect())
+
+
+def test_alerts_are_published_by_key_and_once(spark, tmp_root):
+    batch = messages(spark, [reading(1, 1, humidity=90), reading(2, 1, humidity=71), reading(3, 1)], keys=["1", None, "3"])
+    _land(batch.unionByName(batch), f"{tmp_root}/topic", [(0, 1), (1, 3)])
+    batch.coalesce(1).write.mode("append").parquet(f"{tmp_root}/topic")  # every record lands once more
+    stream = read_messages_stream(spark, f"{tmp_root}/topic", max_files_per_trigger=1)
+    pipelines.run_alerts(stream, f"{tmp_root}/out")
+    pipelines.run_alerts(stream, f"{tmp_root}/out")
+    sent = spark.read.parquet(f"{tmp_root}/out/topic").collect()
+    assert sorted((m.key or "", json.loads(m.value)["message"]) for m in sent) == [
+        ("", "Rain detected at station 2 (humidity: 71%)"), ("1", "Rain detected at station 1 (humidity: 90%)"),
+    ]
+
+
+@pytest.mark.parametrize("ranges", [[(0, 120)], [(0, 40), (40, 80), (80, 120)], [(80, 120), (20, 50), (0, 20), (50, 80)]])
+def test_notifications_equal_a_loop_over_sorted_alerts(spark, tmp_root, ranges):
+    rng = random.Random(4)
+    seconds = sorted(rng.randint(0, 20_000) for _ in range(120))
+    stations = [rng.randint(1, 3) for _ in seconds]
+    batch = messages(spark, [reading(s, i, humidity=rng.randint(60, 90)) for i, s in enumerate(stations)], seconds=seconds)
+    _land(batch.unionByName(batch.where("offset % 7 = 0")), f"{tmp_root}/topic", ranges)
+    stream = read_messages_stream(spark, f"{tmp_root}/topic", max_files_per_trigger=1)
+    _, notifications = pipelines.run_notifications(stream, f"{tmp_root}/out")
+    expected, last = [], {}
+    for row in sorted(batch.collect(), key=lambda r: (r.arrival_ts, r.offset)):
+        body = json.loads(row.value)
+        before = last.get(body["station_id"])
+        if body["weather"]["humidity"] > 70 and (before is None or (row.arrival_ts - before).total_seconds() > 1800):
+            last[body["station_id"]] = row.arrival_ts
+            expected.append(row.offset)
+    assert sorted(r.offset for r in notifications.read(spark).collect()) == expected
+    sent = spark.read.parquet(f"{tmp_root}/out/topic").count()
+    assert sent == len(expected) if ranges[0][0] == 0 else sent >= len(expected)
 
 
 def test_latest_from_changelog_stream(spark, data_dir, tmp_root):
