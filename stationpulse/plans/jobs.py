@@ -18,13 +18,15 @@ from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from stationpulse.functions import pct
 from stationpulse.operators import alerts as alert_ops
-from stationpulse.operators import analytics, encode, external, ingest, latest, neighbours, repair, restarts, topic_quality
+from stationpulse.operators import analytics, encode, external, ingest, latest, mapping_check, neighbours, repair, restarts, topic_quality
+from stationpulse.operators import rain_events as events
 from stationpulse.sources import archive as archive_io
 from stationpulse.sources import csv_export, fs, tables
-from stationpulse.sources.search_index import FileBulkTransport, IndexSync, backfill_index
+from stationpulse.sources.search_index import LIVE_FIELDS, FileBulkTransport, IndexSync, backfill_index, mapping_for
 from stationpulse.sources.topic import read_messages_stream, table_stream_location, write_messages
 from stationpulse.sources.versioned import VersionedTable
 from stationpulse.streaming import pipelines
@@ -131,6 +133,14 @@ def index_live_documents(spark: SparkSession, root: str) -> DataFrame:
     return documents
 
 
+def index_mapping_check(spark: SparkSession, root: str) -> DataFrame:
+    """Check the accepted records against the live index's mapping, with which the index is made if it is absent."""
+    out = fs.work_dir(spark, "mapping-check")
+    mapping = mapping_for(StructType.fromDDL(LIVE_FIELDS))
+    FileBulkTransport(f"{out}/index").create_index("weather", mapping)
+    return mapping_check.index_mapping_check(ingest.accepted_records(_messages(spark, root)), mapping)
+
+
 def stale_latest_stations(spark: SparkSession, root: str) -> DataFrame:
     return latest.stale_latest_stations(ingest.accepted_records(_messages(spark, root)))
 
@@ -380,6 +390,10 @@ def rain_episodes(spark: SparkSession, root: str) -> DataFrame:
     return analytics.rain_episodes(_readings(spark, root))
 
 
+def rain_events(spark: SparkSession, root: str) -> DataFrame:
+    return events.rain_events(_readings(spark, root), tables.read_table(spark, root, "stations"))
+
+
 def silent_stations(spark: SparkSession, root: str) -> DataFrame:
     r = _readings(spark, root)
     return analytics.silent_stations(r, archive_as_of(r))
