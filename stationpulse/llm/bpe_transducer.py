@@ -31,8 +31,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stationpulse.llm.byte_bpe import ID_BITS, Vocabulary, split_words, vocabulary_path
-from stationpulse.llm.texts import map_text_slices, read_texts, stored
+from stationpulse.llm.texts import map_text_slices, read_texts
 from stationpulse.llm.token_counts import merge_symbols
+from stationpulse.sources.tables import stored
 
 #: Words compiled into the lexicon; bounds the automaton's size and build time.
 LEXICON_WORDS = 100_000

@@ -8,7 +8,6 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stationpulse.sources import fs
 from stationpulse.sources.tables import table_path
 
 #: A word is a run of anything but space and the controls tab to carriage return.
@@ -21,18 +20,6 @@ def read_texts(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(spark, tables_dir, name))
 
 
-def stored(df: DataFrame, name: str) -> DataFrame:
-    """``df`` written to the shared folder of the session and read again.
-
-    Later steps read the table instead of computing it anew, also after the loss
-    of an executor.
-    """
-    spark = df.sparkSession
-    path = fs.work_dir(spark, name)
-    df.write.parquet(path)
-    return spark.read.parquet(path)
-
-
 def map_texts(
     docs: DataFrame, keep: Sequence[str], schema: str, start: Callable[[], Callable[[str], tuple]]
 ) -> DataFrame:
