@@ -15,14 +15,16 @@ from stationpulse.llm.compression_quality import fit_quality, keep_good
 from stationpulse.llm.secret_scan import redact_secrets
 from stationpulse.llm.simhash_pivots import near_duplicates
 from stationpulse.llm.template_decontamination import find_leaks
-from stationpulse.llm.texts import read_texts, stored
+from stationpulse.llm.texts import read_texts
+from stationpulse.sources.tables import stored
 
 #: Names a row by its id and text, also where ids are null or repeated.
 ROW = "row_of_text"
 
 
 def with_row(docs: DataFrame) -> DataFrame:
-    return docs.withColumn(ROW, F.xxhash64("doc_id", "text"))
+    """``doc_id, text``, the row's name, and all of ``docs`` in the struct ``doc``, whatever its columns are called."""
+    return docs.select("doc_id", "text", F.xxhash64("doc_id", "text").alias(ROW), F.struct("*").alias("doc"))
 
 
 def drop_poor_texts(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -32,17 +34,17 @@ def drop_poor_texts(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Da
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Keep the document of smallest id of each near-duplicate group; one without an id comes last."""
-    groups = near_duplicates(with_row(docs), keep=("doc_id", ROW))
+    groups = near_duplicates(with_row(docs).drop("doc"), keep=("doc_id", ROW))
     group = F.coalesce(F.col("component_id").cast("string"), F.col("fingerprint"))
     order = F.struct(F.col("doc_id").isNull(), F.col("doc_id"), F.col(ROW))
     kept = groups.groupBy(group).agg(F.min(order)[ROW].alias(ROW)).select(ROW)
-    return with_row(docs).join(kept, ROW, "left_semi").dropDuplicates([ROW]).select(docs.columns)
+    return with_row(docs).join(kept, ROW, "left_semi").dropDuplicates([ROW]).select("doc.*")
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Keep the documents without a benchmark item."""
-    leaks = find_leaks(with_row(docs), read_texts(spark, tables_dir, "benchmark"), key=ROW)
-    return with_row(docs).join(leaks.select(ROW).distinct(), ROW, "left_anti").select(docs.columns)
+    leaks = find_leaks(with_row(docs).drop("doc"), read_texts(spark, tables_dir, "benchmark"), key=ROW)
+    return with_row(docs).join(leaks.select(ROW).distinct(), ROW, "left_anti").select("doc.*")
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
