@@ -431,13 +431,12 @@ def backfill_counts(spark: SparkSession, root: str) -> DataFrame:
     out = fs.work_dir(spark, "backfill-counts")
     documents = encode.index_documents(readings)
     report = backfill_index(documents, lambda: FileBulkTransport(f"{out}/index"), "weather-archive")
-    stored = spark.read.text(f"{out}/index").count() // 2  # an action and a document a line each
     return report.select(
         F.lit(len(readings.inputFiles())).cast("bigint").alias("files_found"),
         "rows_read",
         F.col("indexed").alias("documents_indexed"),
         F.col("failed").alias("documents_failed"),
-        F.lit(stored).cast("bigint").alias("documents_stored"),
+        F.col("stored").alias("documents_stored"),
     )
 
 
@@ -503,9 +502,9 @@ def changelog_latest(spark: SparkSession, root: str) -> DataFrame:
 
 
 def restore_latest(spark: SparkSession, root: str) -> DataFrame:
-    """Rebuild the latest table, publish it as a new version, read it back."""
+    """Rebuild the latest table, publish it as a new version ready for lookups, read it back."""
     table = VersionedTable(spark, fs.work_dir(spark, "latest"))
-    v = table.write(_store(spark, root), table.next_version())
+    v = table.write_for_lookup(_store(spark, root), table.next_version(), "key")
     return table.read(v).select("key", "value", "offset")
 
 
@@ -538,11 +537,17 @@ def battery_history(spark: SparkSession, root: str) -> DataFrame:
     return latest.battery_history(tables.changelog(spark, root))
 
 
-def station_lookup(spark: SparkSession, root: str, keys: list[str] | None = None) -> DataFrame:
+def station_lookup(
+    spark: SparkSession, root: str, keys: list[str] | None = None, published: VersionedTable | None = None
+) -> DataFrame:
     """Latest values of the requested keys (default: the hot stations ``1``
-    and ``99``, a legacy-style key and a key that does not exist)."""
+    and ``99``, a legacy-style key and a key that does not exist).
+
+    With a ``published`` latest table, as :func:`restore_latest` writes it, only the row
+    groups that may hold the keys are read; else the store is restored for these keys."""
     wanted = ["1", "99", "station_1", "no-such-station"] if keys is None else keys
-    return latest.station_lookup(_store(spark, root), wanted)
+    store = _store(spark, root) if published is None else published.read().select("key", "value", "offset")
+    return latest.station_lookup(store, wanted)
 
 
 def station_keys(spark: SparkSession, root: str) -> DataFrame:

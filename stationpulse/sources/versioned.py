@@ -64,10 +64,11 @@ class VersionedTable:
         version: int,
         partition_by: Iterable[str] = (),
         max_records_per_file: int | None = None,
+        options: dict[str, str] | None = None,
     ) -> int:
         """Write ``df`` as ``version`` (replacing an earlier attempt of the
         same version) and return the version number."""
-        writer = df.write.mode("overwrite").option("compression", "snappy")
+        writer = df.write.mode("overwrite").option("compression", "snappy").options(**(options or {}))
         if max_records_per_file:
             writer = writer.option("maxRecordsPerFile", int(max_records_per_file))
         parts = list(partition_by)
@@ -79,3 +80,13 @@ class VersionedTable:
     def next_version(self) -> int:
         v = self.latest()
         return 0 if v is None else v + 1
+
+    def write_for_lookup(self, df: DataFrame, version: int, key: str, row_group_bytes: int = 16 << 20) -> int:
+        """Write ``df`` so that a search for few values of ``key`` reads little of it.
+
+        Rows are sorted by the key over all files, and each row group has a Bloom filter
+        of its keys. A filter on the key then skips every row group that cannot hold it.
+        """
+        ordered = df.repartitionByRange(key).sortWithinPartitions(key)
+        options = {f"parquet.bloom.filter.enabled#{key}": "true", "parquet.block.size": str(row_group_bytes)}
+        return self.write(ordered, version, options=options)

@@ -3,6 +3,8 @@
 import glob
 import json
 import os
+import subprocess
+import sys
 
 import pytest
 
@@ -13,7 +15,7 @@ from stationpulse.plans import jobs
 from stationpulse.schemas import READINGS
 from stationpulse.sources import fs
 from stationpulse.sources.archive import read_archive, rewrite_archive
-from stationpulse.sources.search_index import FileBulkTransport, IndexSync
+from stationpulse.sources.search_index import FileBulkTransport, IndexSync, backfill_index
 from stationpulse.sources.topic import read_messages_stream
 from stationpulse.streaming import pipelines
 from tests.compare import assert_same_rows
@@ -51,7 +53,7 @@ def test_archive_is_published_as_messages(spark, work_dirs):
 
 
 def bulk_sources(folder):
-    lines = [line for path in glob.glob(f"{folder}/bulk-*.ndjson") for line in open(path, encoding="utf-8")]
+    lines = [line for path in glob.glob(f"{FileBulkTransport(folder).folder()}/*.ndjson") for line in open(path, encoding="utf-8")]
     return [(json.loads(a)["index"], json.loads(b)) for a, b in zip(lines[::2], lines[1::2], strict=True)]
 
 
@@ -59,8 +61,7 @@ def test_live_documents_are_sent_once_by_id_with_a_typed_mapping(spark, topic, w
     documents = jobs.index_live_documents(spark, topic).collect()
     sent = bulk_sources(f"{work_dirs}/index-live/index")
     assert sorted(action["_id"] for action, _ in sent) == sorted(d.doc_id for d in documents) == ["1:1", "1:2"]
-    with open(f"{work_dirs}/index-live/index-mapping/weather.json", encoding="utf-8") as f:
-        fields = json.load(f)["mappings"]["properties"]
+    fields = FileBulkTransport(f"{work_dirs}/index-live/index").settings()["mapping"]["mappings"]["properties"]
     assert fields["battery_status"] == {"type": "keyword"}
     assert fields["weather"]["properties"]["humidity"] == {"type": "integer"}
     # Sending again adds no further id.
@@ -78,6 +79,55 @@ def test_backfill_reports_its_counts(spark, work_dirs):
     assert len(bulk_sources(f"{work_dirs}/index-backfill/index")) == 3
 
 
+def test_reload_replaces_the_index_and_keeps_only_accepted_documents(spark, tmp_root):
+    documents = spark.range(2_500).selectExpr("id station_id").repartition(3)
+    for _ in range(2):
+        report = backfill_index(documents, lambda: FileBulkTransport(f"{tmp_root}/i", lambda s: s.endswith('7}')), "weather")
+        assert tuple(report.first()) == (2500, 2250, 250, 2250)
+    assert {d["station_id"] for _, d in bulk_sources(f"{tmp_root}/i")} == {n for n in range(2_500) if n % 10 != 7}
+
+
+RETRIED_TASK = """
+import os, sys
+from pyspark.sql import SparkSession
+from stationpulse.sources.search_index import FileBulkTransport, backfill_index
+
+folder = sys.argv[1]
+
+class FailsOnce(FileBulkTransport):
+    def send(self, actions, sources, name):
+        sent = super().send(actions, sources, name)
+        mark = f"{self.directory}.failed"
+        if name.endswith("-00001-000002") and not os.path.exists(mark):
+            open(mark, "w").close()
+            raise OSError("connection lost after the chunk was stored")
+        return sent
+
+spark = SparkSession.builder.master("local[2,3]").config("spark.ui.enabled", "false").getOrCreate()
+documents = spark.range(0, 2000, 1, 2).selectExpr("id station_id")
+print(tuple(backfill_index(documents, lambda: FailsOnce(folder), "weather", 100).first()))
+"""
+
+
+def test_repeated_task_stores_each_document_once(tmp_root):
+    # Only a session of its own repeats failed tasks in local mode.
+    root = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+    run = subprocess.run(
+        [sys.executable, "-c", RETRIED_TASK, f"{tmp_root}/i"],
+        capture_output=True, text=True, timeout=120, env=os.environ | {"PYTHONPATH": root}, check=True,
+    )
+    assert os.path.exists(f"{tmp_root}/i.failed") and "(2000, 2000, 0, 2000)" in run.stdout
+    assert sorted(d["station_id"] for _, d in bulk_sources(f"{tmp_root}/i")) == list(range(2000))
+
+
+def test_document_without_text_is_deleted(spark, tmp_root):
+    sync = IndexSync(lambda: FileBulkTransport(f"{tmp_root}/i"), "weather")
+    sync(spark.createDataFrame([("1:1", None)], "doc_id string, document string"), 0)
+    (path,) = glob.glob(f"{FileBulkTransport(f'{tmp_root}/i').folder()}/*.ndjson")
+    with open(path, encoding="utf-8") as f:
+        assert json.loads(f.read()) == {"delete": {"_index": "weather", "_id": "1:1"}}
+
+
 def test_streams_keep_the_first_arrival_whatever_the_order(spark, tmp_root):
     values = [reading(1, 1, humidity=h) for h in range(40)] + [reading(3, n) for n in range(20)] + ["no json"]
     batch = messages(spark, values)

@@ -99,9 +99,9 @@ def test_bulk_sending_counts_failures_in_chunks(spark, tmp_root):
     assert sum(c.documents for c in chunks) == 2500
     assert sum(c.failed for c in chunks) == 250
     assert sum(c.indexed for c in chunks) + sum(c.failed for c in chunks) == 2500
-    files = os.listdir(target)
-    lines_written = sum(len(open(os.path.join(target, f)).read().splitlines()) for f in files)
-    assert lines_written == 5000
+    folder = FileBulkTransport(target).folder()
+    lines_written = sum(len(open(os.path.join(folder, f)).read().splitlines()) for f in os.listdir(folder))
+    assert lines_written == 4500  # refused documents are not in the index
     m = mapping_for(docs.schema)
     assert m["mappings"]["properties"]["timestamp_dt"]["type"] == "date"
 
@@ -155,14 +155,15 @@ def test_backfill_reports_and_sync_retries(spark, tmp_root):
 
     class Flaky(FileBulkTransport):
         # A made-up index that refuses each document the first time it sees it.
-        def send(self, actions, sources):
-            os.makedirs(self.directory, exist_ok=True)
-            seen = len(os.listdir(self.directory))
-            super().send(actions, sources)
-            return [seen > 0] * len(sources)
+        def send(self, actions, sources, name):
+            seen = os.path.exists(self.folder())
+            super().send(actions, sources, name)
+            return [seen] * len(sources)
 
     IndexSync(lambda: Flaky(calls), "weather", report_root=f"{tmp_root}/r")(live, 0)
-    body = open(os.path.join(calls, sorted(os.listdir(calls))[-1])).read().splitlines()
+    folder = FileBulkTransport(calls).folder()
+    assert len(os.listdir(folder)) == 2
+    body = open(os.path.join(folder, sorted(os.listdir(folder))[-1])).read().splitlines()
     assert body == ['{"index":{"_index":"weather","_id":"1:1"}}', '{"s_no":1,"station_id":1}']
     with pytest.raises(IndexRejected):
         IndexSync(lambda: FileBulkTransport(f"{tmp_root}/no", reject=lambda s: True), "weather", retries=1)(live, 1)

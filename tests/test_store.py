@@ -11,6 +11,7 @@ import pytest
 
 from stationpulse.operators import latest
 from stationpulse.sources.csv_export import export_snapshot_csv, read_snapshot_csv
+from stationpulse.plans import jobs
 from stationpulse.sources.versioned import VersionedTable
 
 KEYS = ["7", " 7", "7 ", "07", "station_7", "Station_7", "41", "é41"]
@@ -96,3 +97,20 @@ def test_a_version_stays_readable_until_the_next_is_complete(spark, tmp_root):
     assert second > first
     assert entries(reader) == {"41": ("old", 1)}
     assert entries(table.read()) == {"41": ("new", 2)}
+
+
+def test_lookup_reads_only_row_groups_that_may_hold_the_key(spark, tmp_root):
+    table = VersionedTable(spark, f"{tmp_root}/latest")
+    store = spark.range(40_000).selectExpr("cast(id * 2 as string) key", "repeat(md5(cast(id as string)), 4) value", "id offset")
+    table.write_for_lookup(store, table.next_version(), "key", row_group_bytes=1 << 18)
+
+    def rows_read(key):
+        found = jobs.station_lookup(spark, tmp_root, [key], table)
+        found.collect()
+        plan = found._jdf.queryExecution().executedPlan()
+        return found.count(), plan.collectLeaves().head().metrics().apply("numOutputRows").value()
+
+    count, read = rows_read("2468")
+    assert count == 1 and 0 < read < 10_000
+    # An odd number lies between stored keys; the Bloom filters rule it out.
+    assert rows_read("24681") == (0, 0)
