@@ -38,11 +38,11 @@ from stationpulse.sources.tables import stored
 #: Words compiled into the lexicon; bounds the automaton's size and build time.
 LEXICON_WORDS = 100_000
 #: Encoded words of each of the two generations that a Python worker remembers.
-REMEMBERED_WORDS = 700_000
+REMEMBERED_WORDS = 400_000
 #: Bytes of a word beyond which it is merged with a heap, in time that grows little faster than its length.
 LONG_WORD = 64
 #: Characters of text whose words are counted together before they are passed on.
-COUNTED_CHARS = 12_000_000
+COUNTED_CHARS = 8_000_000
 
 
 class Merger:
