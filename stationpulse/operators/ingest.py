@@ -248,43 +248,6 @@ def with_retry_outcome(
     )
 
 
-def retry_with_handler(
-    deduped: DataFrame,
-    handler: Callable[[dict], None],
-    max_attempts: int = DEFAULT_MAX_ATTEMPTS,
-) -> DataFrame:
-    """Run a caller's per-record handler with up to ``max_attempts`` attempts.
-
-    ``handler`` receives the record as a dict and raises to signal failure;
-    side effects are the caller's. Rows are processed in Arrow batches on the
-    executors (``mapInPandas``); the result adds ``outcome``, ``attempts`` and
-    ``error`` (the last failure's text).
-    """
-    import pandas as pd  # executors only
-
-    schema = deduped.schema.add("outcome", "string").add("attempts", "int").add("error", "string")
-
-    def run(batches):
-        for pdf in batches:
-            outcomes, attempts, errors = [], [], []
-            for rec in pdf.to_dict("records"):
-                last = None
-                n = 0
-                for n in range(1, max_attempts + 1):
-                    try:
-                        handler(rec)
-                        last = None
-                        break
-                    except Exception as exc:  # the handler signals failure by raising
-                        last = str(exc) or type(exc).__name__
-                outcomes.append(ACCEPTED if last is None else DEAD_LETTER)
-                attempts.append(n)
-                errors.append(last)
-            yield pdf.assign(outcome=outcomes, attempts=pd.array(attempts, dtype="Int32"), error=errors)
-
-    return deduped.mapInPandas(run, schema)
-
-
 def process_with_retry(messages: DataFrame, max_attempts: int = DEFAULT_MAX_ATTEMPTS) -> DataFrame:
     """Per deduplicated record: ``partition, offset, station_id, s_no,
     outcome, attempts, error``."""
