@@ -22,10 +22,13 @@ from pyspark.sql.types import StructType
 
 from stationpulse.functions import pct
 from stationpulse.operators import alerts as alert_ops
-from stationpulse.operators import analytics, encode, external, ingest, latest, mapping_check, neighbours, repair, restarts, topic_quality
+from stationpulse.operators import analytics, encode, external, ingest, latest, losses, mapping_check, neighbours, repair, restarts
 from stationpulse.operators import rain_events as events
+from stationpulse.operators import summary_versions, topic_quality
+from stationpulse.operators import weather_map as maps
 from stationpulse.sources import archive as archive_io
 from stationpulse.sources import csv_export, fs, tables
+from stationpulse.sources.parted import PartedTable
 from stationpulse.sources.search_index import LIVE_FIELDS, FileBulkTransport, IndexSync, backfill_index, mapping_for
 from stationpulse.sources.topic import read_messages_stream, table_stream_location, write_messages
 from stationpulse.sources.versioned import VersionedTable
@@ -205,6 +208,46 @@ def repair_dead_letters(spark: SparkSession, root: str) -> DataFrame:
     return rows.select("partition", "offset", *ingest.DECODED_COLUMNS, "unit")
 
 
+def repair_station_ids(spark: SparkSession, root: str) -> DataFrame:
+    """Archive readings without a station id under the station of their record key; return them.
+
+    The archive, a table in a new folder of the shared folder, first holds the accepted readings
+    as the ingest leaves them. Its second version lacks the rows that the repaired records left
+    under station 0 and has them under their own station. Parts that hold neither stay as they are.
+    """
+    messages = _messages(spark, root)
+    out = fs.work_dir(spark, "station-ids")
+    repair.readings_by_key(messages).write.parquet(f"{out}/rows")
+    repaired = spark.read.parquet(f"{out}/rows")
+
+    archive = PartedTable(spark, f"{out}/archive", F.col("origin"))
+    accepted = ingest.accepted_records(messages).select(*ingest.RECORD_ID, *ingest.DECODED_COLUMNS)
+    origin = F.when(F.col("station_id") == 0, "without-station").otherwise("with-station")
+    archive.write(accepted.withColumn("origin", origin), 0, ["without-station", "with-station"])
+    left = archive.read(0, ["without-station"]).join(repaired.select(*ingest.RECORD_ID), ingest.RECORD_ID, "left_anti")
+    archive.write(left.unionByName(repaired.withColumn("origin", F.lit("repaired"))), 1, ["without-station", "repaired"])
+    return repaired
+
+
+def daily_summary_versions(spark: SparkSession, root: str) -> DataFrame:
+    """Summarize accepted readings by station and day, one load per UTC day of arrival; return every version."""
+    out = fs.work_dir(spark, "summaries")
+    totals = summary_versions.load_totals(ingest.accepted_records(_messages(spark, root)))
+    totals.hint("rebalance", "load_date").write.partitionBy("load_date").parquet(f"{out}/totals")
+    summary_versions.store_loads(spark.read.parquet(f"{out}/totals"), f"{out}/versions")
+    return summary_versions.daily_summary_versions(spark, f"{out}/versions")
+
+
+def archive_loss_windows(spark: SparkSession, root: str) -> DataFrame:
+    return losses.archive_loss_windows(_messages(spark, root), tables.read_table(spark, root, "archived_live"))
+
+
+def loss_by_stage(spark: SparkSession, root: str) -> DataFrame:
+    topic = _messages(spark, root).unionByName(tables.read_table(spark, root, "pilot_messages"))
+    archive = tables.read_table(spark, root, "archived_live")
+    return losses.loss_by_stage(topic, archive, tables.read_table(spark, root, "producer_starts"))
+
+
 # --------------------------------------------------------------------------
 # Streams (run to completion over the table, results read back)
 # --------------------------------------------------------------------------
@@ -465,6 +508,10 @@ def external_vs_simulated_humidity(spark: SparkSession, root: str) -> DataFrame:
     return neighbours.external_vs_simulated_humidity(_readings(spark, root), stations)
 
 
+def weather_map(spark: SparkSession, root: str) -> DataFrame:
+    return maps.weather_map(_readings(spark, root), tables.read_table(spark, root, "stations"))
+
+
 def archive_rewrite(spark: SparkSession, root: str) -> DataFrame:
     """Rewrite the archive as a new date-partitioned version and read it back."""
     table, version = archive_io.rewrite_archive(_readings(spark, root), fs.work_dir(spark, "archive-rewrite"))

@@ -9,7 +9,7 @@ from stationpulse.plans import jobs
 from stationpulse.plans.oracle import oracle_queries
 from tests.compare import assert_same_rows
 
-TABLES = ["messages", "archived_readings", "api_responses", "changelog", "store_snapshot"]
+TABLES = ["messages", "archived_readings", "api_responses", "changelog", "store_snapshot", "stations"]
 ORACLES = oracle_queries()
 
 
