@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stationpulse.llm.texts import read_texts
+from stationpulse.sources.tables import stored
 
 #: One random 32-bit number per byte value.
 GEAR = np.array([xxhash.xxh32_intdigest(bytes([b])) for b in range(256)], np.uint32)
@@ -26,6 +27,7 @@ SPREAD = 48
 #: Repeated text counts as a passage from this many bytes on, or as a whole document.
 #: Passages of MIN_PASSAGE + CONTEXT + 2 * SPREAD bytes are found wherever they stand.
 MIN_PASSAGE = 120
+DIGEST = ["digest", "digest2"]
 
 
 def _slide(pick: np.ufunc, values: np.ndarray) -> np.ndarray:
@@ -73,9 +75,10 @@ def stretches(text: np.ndarray, min_passage: int) -> tuple[np.ndarray, np.ndarra
 
 
 def stretches_of_texts(docs: DataFrame, min_passage: int = MIN_PASSAGE) -> DataFrame:
-    """``doc_id, start, size, digest`` of every stretch, positions in bytes.
+    """``doc_id, start, size, digest, digest2`` of every stretch, positions in bytes.
 
-    Digests have 64 bits: even among billions of stretches hardly two different ones agree.
+    Both digests together have 96 bits. Among 10^13 stretches, as 100 TB of text have, two
+    different ones then agree with a chance of less than one in a thousand.
     """
 
     def run(batches):
@@ -83,18 +86,20 @@ def stretches_of_texts(docs: DataFrame, min_passage: int = MIN_PASSAGE) -> DataF
             for doc_id, text in zip(batch.column(0), batch.column(1), strict=True):
                 raw = text.as_py().encode()
                 starts, ends = stretches(np.frombuffer(raw, np.uint8), min_passage)
-                digests = [xxhash.xxh3_64_intdigest(raw[a:b]) for a, b in zip(starts.tolist(), ends.tolist(), strict=True)]
+                digests = b"".join([xxhash.xxh3_128_digest(raw[a:b]) for a, b in zip(starts.tolist(), ends.tolist(), strict=True)])
+                halves = np.frombuffer(digests, np.int64).reshape(-1, 2)
                 columns = [
                     pa.repeat(doc_id, len(starts)),
                     pa.array(starts, pa.int32()),
                     pa.array(ends - starts, pa.int32()),
-                    pa.array(np.array(digests, np.uint64).view(np.int64)),
+                    pa.array(halves[:, 0].copy()),
+                    pa.array(halves[:, 1].astype(np.int32)),
                 ]
-                yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "start", "size", "digest"])
+                yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "start", "size", *DIGEST])
 
     id_type = docs.schema["doc_id"].dataType.simpleString()
     texts = docs.where("doc_id is not null and text <> ''").select("doc_id", "text")
-    return texts.mapInArrow(run, f"doc_id {id_type}, start int, size int, digest long")
+    return texts.mapInArrow(run, f"doc_id {id_type}, start int, size int, digest long, digest2 int")
 
 
 def repeated_passages(docs: DataFrame, min_passage: int = MIN_PASSAGE) -> DataFrame:
@@ -109,14 +114,16 @@ def repeated_passages(docs: DataFrame, min_passage: int = MIN_PASSAGE) -> DataFr
     """
     parts = stretches_of_texts(docs, min_passage)
     copies = (
-        parts.groupBy("digest")
+        parts.groupBy(*DIGEST)
         .agg(F.count("*").alias("copies"), F.min(F.struct("doc_id", "start")).alias("first"))
         .where("copies > 1")
-        .select("digest", "first")
+        .select(*DIGEST, "first")
     )
+    # Stored, so that the join can split the rows of a stretch that very many documents share.
+    copies = stored(copies, "copies")
     end = F.col("start") + F.col("size")
     later = F.when(F.struct("doc_id", "start") != F.col("first"), end)
-    shared = parts.join(copies, "digest").select("doc_id", "start", end.alias("end"), later.alias("later"))
+    shared = parts.join(copies, DIGEST).select("doc_id", "start", end.alias("end"), later.alias("later"))
     in_order = Window.partitionBy("doc_id").orderBy("start", "end")
     above = in_order.rowsBetween(Window.unboundedPreceding, -1)
     new_bytes = F.col("later") - F.greatest("start", F.max("later").over(above))
