@@ -113,8 +113,6 @@ def first_cells(text: str) -> Iterator[tuple[int, ...]]:
 def rank_cells(cells: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Cells whose strings all repeat, and one example of each kind of cell that is undecided."""
     kinds = cells.groupBy("core", "whole").agg(F.count("*").alias("n"), F.min(F.struct("row", "at", "low", "high")).alias("one"))
-    # Stored, so that the join can split the cells of a passage that very many texts share.
-    kinds = stored(kinds, "kinds")
     repeated = cells.join(kinds.where("n > 1").select("core", "whole"), ["core", "whole"]).select("row", "low", "high")
     mixed = kinds.groupBy("core").agg(F.count("*").alias("kinds")).where("kinds > 1").select("core")
     return repeated, kinds.join(mixed, "core").select("one.*")
@@ -163,7 +161,9 @@ def repeated_starts(docs: DataFrame) -> DataFrame:
     """``row, low, high``: every string of ``REPEAT_BYTES`` bytes that starts there also starts elsewhere."""
     cells = map_cells(numbered_texts(docs).select("row", "text"), first_cells)
     shared = cells.groupBy("core").agg(F.count("*").alias("n")).where("n > 1").select("core")
-    found, undecided = rank_cells(stored(cells.join(stored(shared, "shared"), "core"), "cells"))
+    # Stored, so that the join can split the cells of a passage that very many texts share.
+    shared = stored(shared, "shared")
+    found, undecided = rank_cells(stored(cells.join(shared, "core"), "cells"))
     contexts = stored(contexts_of(undecided, docs), "contexts")
     undecided = contexts.select("row", "at", "low", "high")
     for width in CELL_WIDTHS:
