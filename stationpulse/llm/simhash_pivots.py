@@ -139,10 +139,14 @@ def near_duplicates(
     """
     prints = stored(fingerprints(docs, list(keep), shingle_words), "fingerprints")
     roots = connected_components(near_links(prints, max_bits)).withColumnsRenamed({"node": "simhash", "component": "root"})
-    rooted = prints.join(roots, "simhash", "left").withColumn("root", F.coalesce("root", "simhash"))
-    named = rooted.groupBy("root").agg(F.min("doc_id").alias("component_id"))
+    # Copies are counted as one fingerprint first. The joins' small sides are stored, so that
+    # adaptive execution can split the other side where a group or a fingerprint has very many rows.
+    least = prints.groupBy("simhash").agg(F.min("doc_id").alias("least_id")).join(roots, "simhash", "left")
+    least = least.withColumn("root", F.coalesce("root", "simhash"))
+    groups = stored(least.groupBy("root").agg(F.min("least_id").alias("component_id")), "groups")
+    named = stored(least.join(groups, "root").select("simhash", "component_id"), "named")
     digits = F.lower(F.lpad(F.hex("simhash"), 16, "0"))
-    return rooted.join(named, "root").select(*keep, digits.alias("fingerprint"), "component_id")
+    return prints.join(named, "simhash").select(*keep, digits.alias("fingerprint"), "component_id")
 
 
 def document_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
