@@ -567,17 +567,22 @@ def compact_changelog(spark: SparkSession, root: str, cutoff: int | None = None)
 
 
 def compaction_rounds(spark: SparkSession, root: str) -> DataFrame:
-    """Compact the log once per UTC day of ``write_ts``, each round on the
-    previous round's stored output."""
+    """Compact the log once per UTC day of ``write_ts``, each round on the previous round's
+    output, and store each round's log as a new version.
+
+    The log is stored in segments, one for each round that closes writes. A round moves its
+    segment into the compacted part; its version shares the open segments with earlier ones.
+    """
     log = tables.changelog(spark, root)
-    cutoffs = [int(r["cutoff"]) for r in latest.daily_cutoffs(log).collect()]
-    table = VersionedTable(spark, fs.work_dir(spark, "compaction"))
-    current = log
-    for cutoff in cutoffs:
-        v = table.write(latest.compact_changelog(current, cutoff), table.next_version())
-        # Reading the stored round back cuts the lineage between rounds.
-        current = table.read(v).select("offset", "key", "value", "write_ts")
-    return current
+    cutoffs = sorted(int(r["cutoff"]) for r in latest.daily_cutoffs(log).collect())
+    table = PartedTable(spark, fs.work_dir(spark, "compaction"), F.col("segment"))
+    earlier = F.filter(F.array(*map(F.lit, cutoffs)).cast("array<bigint>"), lambda cutoff: cutoff < F.col("offset"))
+    table.write(log.withColumn("segment", F.size(earlier).cast("string")), 0, map(str, range(len(cutoffs))))
+    for i, cutoff in enumerate(cutoffs):
+        changed = ["compacted", str(i)]
+        closed = latest.compact_changelog(table.read(i, changed), cutoff)
+        table.write(closed.withColumn("segment", F.lit("compacted")), i + 1, changed)
+    return table.read().select("offset", "key", "value", "write_ts")
 
 
 def battery_history(spark: SparkSession, root: str) -> DataFrame:

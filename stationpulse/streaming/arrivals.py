@@ -26,12 +26,14 @@ from stationpulse.sources import fs
 
 KEY = ["_valid", "_id", "_number"]
 DEFAULT_LANDING_DELAY = 86_400
+#: Kept records lie in folders by stretches of their numbers; stretches this many apart share one.
+STRETCH_NUMBERS, STRETCH_FOLDERS = 1 << 16, 256
 #: What is known of a record that was replaced.
 REPLACED = [*ARRIVAL_ORDER, "station_id", "s_no", "battery_status", "outcome"]
 RECORDS = (
     "key string, value string, partition int, offset bigint, arrival_ts timestamp, kind string, reason string, "
     "station_id bigint, s_no bigint, battery_status string, status_timestamp bigint, humidity int, temperature int, "
-    "wind_speed int, error string, outcome string, attempts int, _valid boolean, _id bigint, _number bigint, batch_id bigint"
+    "wind_speed int, error string, outcome string, attempts int, _valid boolean, _id bigint, _number bigint, batch_id bigint, stretch int"
 )
 REPLACED_SCHEMA = (
     "arrival_ts timestamp, partition int, offset bigint, station_id bigint, s_no bigint, battery_status string, "
@@ -42,6 +44,10 @@ REPLACED_SCHEMA = (
 class FirstArrivals:
     """Keeps the first arrival of each valid ``(station_id, s_no)`` and each invalid record once.
 
+    Stations count upwards, so the records of a micro-batch lie in few stretches of numbers.
+    It is compared only with what earlier ones kept in the same stretches, and its cost
+    does not follow the length of the history.
+
     With ``horizon_seconds`` a key is remembered only that long: a micro-batch compares
     itself with records kept at most so long before its own first arrival. Folders whose
     records are past the horizon are removed if this object wrote them, but not before
@@ -69,14 +75,20 @@ class FirstArrivals:
             "_id": F.when(valid, F.col("station_id")).otherwise(F.col("partition").cast("long")),
             "_number": F.when(valid, F.col("s_no")).otherwise(F.col("offset")),
         })
-        known = self._read(spark, self.records, RECORDS).where(F.col("batch_id") < batch_id)
-        if self.horizon_seconds is not None:
-            known = self._within_horizon(batch, batch_id, known)
-        earliest = known.groupBy(*KEY).agg(F.min(F.struct(*REPLACED)).alias("_known"))
-        arrived_before = F.struct(*ARRIVAL_ORDER) < F.struct(*[F.col("_known")[c] for c in ARRIVAL_ORDER])
-        found = first.join(earliest, KEY, "left").where(F.col("_known").isNull() | arrived_before)
-        folder = f"{self.records}/batch_id={batch_id}"
-        found.write.mode("overwrite").parquet(folder)
+        stretch = F.pmod(F.floor(F.col("_number") / STRETCH_NUMBERS), F.lit(STRETCH_FOLDERS)).cast("int")
+        first = first.withColumn("stretch", stretch).persist()
+        try:
+            touched = [row.stretch for row in first.select("stretch").distinct().collect()]  # at most STRETCH_FOLDERS
+            known = self._read(spark, self.records, RECORDS).where((F.col("batch_id") < batch_id) & F.col("stretch").isin(touched))
+            if self.horizon_seconds is not None:
+                known = self._within_horizon(batch, batch_id, known)
+            earliest = known.groupBy(*KEY).agg(F.min(F.struct(*REPLACED)).alias("_known"))
+            arrived_before = F.struct(*ARRIVAL_ORDER) < F.struct(*[F.col("_known")[c] for c in ARRIVAL_ORDER])
+            found = first.join(earliest, KEY, "left").where(F.col("_known").isNull() | arrived_before)
+            folder = f"{self.records}/batch_id={batch_id}"
+            found.hint("rebalance", "stretch").write.mode("overwrite").partitionBy("stretch").parquet(folder)
+        finally:
+            first.unpersist()
         stored = spark.read.schema(found.schema).parquet(folder)
         replaced = stored.where("_known is not null")
         if self.horizon_seconds is not None:
@@ -84,7 +96,7 @@ class FirstArrivals:
             distance = F.unix_micros("_known.arrival_ts") - F.unix_micros("arrival_ts")
             replaced = replaced.where(distance <= self.horizon_seconds * 1_000_000)
         replaced.select("_known.*").write.mode("overwrite").parquet(f"{self.replaced_root}/batch_id={batch_id}")
-        return stored.drop("_known")
+        return stored.drop("_known", "stretch")
 
     def _within_horizon(self, batch: DataFrame, batch_id: int, known: DataFrame) -> DataFrame:
         """The known records that can matter to ``batch``; removes folders that can matter to none."""

@@ -8,10 +8,13 @@ import datetime as dt
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from stationpulse.operators import latest
 from stationpulse.sources.csv_export import export_snapshot_csv, read_snapshot_csv
 from stationpulse.plans import jobs
+from stationpulse.sources import fs
+from stationpulse.sources.parted import PartedTable
 from stationpulse.sources.versioned import VersionedTable
 
 KEYS = ["7", " 7", "7 ", "07", "station_7", "Station_7", "41", "é41"]
@@ -114,3 +117,24 @@ def test_lookup_reads_only_row_groups_that_may_hold_the_key(spark, tmp_root):
     assert count == 1 and 0 < read < 10_000
     # An odd number lies between stored keys; the Bloom filters rule it out.
     assert rows_read("24681") == (0, 0)
+
+
+def test_each_compaction_round_is_a_version_that_shares_open_segments(spark, tmp_root, monkeypatch):
+    monkeypatch.setattr(fs, "work_dir", lambda spark, name: f"{tmp_root}/{name}")
+    rows = [(o, k, v, ts + dt.timedelta(days=o // 60)) for o, k, v, ts in drawn_log(5, 60)]
+    log = spark.createDataFrame(rows, WRITE)
+    log.write.parquet(f"{tmp_root}/t/changelog.parquet")
+    cutoffs = sorted(r.cutoff for r in latest.daily_cutoffs(log).collect())
+    assert len(cutoffs) >= 3
+    final = jobs.compaction_rounds(spark, f"{tmp_root}/t")
+    table = PartedTable(spark, f"{tmp_root}/compaction", F.col("segment"))
+    for version in (len(cutoffs) - 1, len(cutoffs)):
+        stored = {(r.offset, r.key, r.value) for r in table.read(version).collect()}
+        expected = latest.compact_changelog(log, cutoffs[version - 1])
+        assert stored == {(r.offset, r.key, r.value) for r in expected.collect()}
+    assert entries(final) == newest((o, k, v) for o, k, v, _ in rows)
+    open_segment = str(len(cutoffs) - 1)
+    assert table.manifest(len(cutoffs) - 1)["parts"][open_segment] == table.manifest(0)["parts"][open_segment]
+    spark.createDataFrame([], WRITE).write.parquet(f"{tmp_root}/none/changelog.parquet")
+    monkeypatch.setattr(fs, "work_dir", lambda spark, name: f"{tmp_root}/none/{name}")
+    assert jobs.compaction_rounds(spark, f"{tmp_root}/none").isEmpty()

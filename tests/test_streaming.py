@@ -15,6 +15,7 @@ from stationpulse.operators import ingest, latest
 from stationpulse.operators.encode import live_documents
 from stationpulse.sources.topic import read_messages_stream
 from stationpulse.streaming import pipelines
+from stationpulse.streaming.arrivals import STRETCH_NUMBERS, FirstArrivals
 from stationpulse.streaming.sinks import UpsertSink
 from tests.compare import assert_same_rows
 from tests.helpers import messages, reading
@@ -109,6 +110,18 @@ def test_earlier_arrivals_in_later_batches_take_their_place(spark, tmp_root):
     assert_same_rows(drops.read(spark).collect(), figures.collect())
 
 
+def test_batches_read_only_records_with_numbers_near_their_own(spark, tmp_root):
+    arrivals = FirstArrivals(f"{tmp_root}/arrivals")
+    arrivals.keep(messages(spark, [reading(1, 1), reading(1, 5 * STRETCH_NUMBERS)]), 0)
+    far = glob.glob(f"{tmp_root}/arrivals/records/batch_id=0/stretch=5/*.parquet")
+    assert far
+    for name in far:
+        with open(name, "wb") as file:
+            file.write(b"not readable")
+    kept = arrivals.keep(messages(spark, [reading(1, 1), reading(1, 2)], seconds=[5, 6]), 1)
+    assert [r.s_no for r in kept.collect()] == [2]
+
+
 def test_horizon_keeps_its_rule_over_any_order_of_batches(spark, tmp_root):
     rng = random.Random(2)
     seconds = sorted(rng.randint(0, 4 * 3600) for _ in range(60))
