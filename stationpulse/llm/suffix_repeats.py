@@ -1,20 +1,18 @@
-"""Remove byte strings that repeat anywhere in a corpus, by sorting sampled suffixes.
+"""Remove byte strings that repeat anywhere in a corpus, by comparing cells of strings.
 
-A string of 200 bytes repeats where two suffixes share a prefix of that length.
-Sorting every suffix of a large corpus is out of reach, so the order is induced:
+Comparing every string of 200 bytes is out of reach, so neighbouring ones are compared together:
 
-1. In each text a sample of suffixes is chosen by content: every 200-byte string
-   contains exactly one start that it elects itself, wherever it stands. All strings
-   that elect the same start form a cell.
-2. Cells are ranked by Spark's external sort and grouping, which spills to disk.
-   A cell has two common prefixes: the bytes that all its strings share, and the
-   bytes that any of them covers. If the latter repeat, all strings of the cell do;
+1. In each text, content elects positions: every 200-byte string elects exactly one of
+   its own, the same wherever it stands. All strings that elect the same position form a cell.
+2. Cells are grouped by two hashes: of the bytes that all their strings share, and of
+   the bytes that any of them covers. If the latter repeat, all strings of the cell do;
    if the former do not, none does.
-3. Only cells between the two are divided into narrower ones and ranked again, until
+3. Only cells between the two are divided into narrower ones and grouped again, until
    a cell is a single string.
 
-The result is exact; no text is compared with another, and a passage that stands in
-many texts costs each of them a few rows.
+No text is compared with another, and a passage that stands in many texts costs each of
+them a few rows. The result is exact unless hashes collide: 128 bits tell single strings
+apart, 64 bits the common part of wider cells.
 """
 
 from __future__ import annotations
@@ -113,7 +111,9 @@ def first_cells(text: str) -> Iterator[tuple[int, ...]]:
 def rank_cells(cells: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Cells whose strings all repeat, and one example of each kind of cell that is undecided."""
     kinds = cells.groupBy("core", "whole").agg(F.count("*").alias("n"), F.min(F.struct("row", "at", "low", "high")).alias("one"))
-    repeated = cells.join(kinds.where("n > 1").select("core", "whole"), ["core", "whole"]).select("row", "low", "high")
+    # Stored, so that the join can split the cells of a passage that very many texts share.
+    copied = stored(kinds.where("n > 1").select("core", "whole"), "copied")
+    repeated = cells.join(copied, ["core", "whole"]).select("row", "low", "high")
     mixed = kinds.groupBy("core").agg(F.count("*").alias("kinds")).where("kinds > 1").select("core")
     return repeated, kinds.join(mixed, "core").select("one.*")
 
