@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 
 from stationpulse.operators import ingest, latest
 from stationpulse.operators.encode import live_documents
+from stationpulse.plans import jobs
+from stationpulse.sources import fs
 from stationpulse.sources.topic import read_messages_stream
 from stationpulse.streaming import pipelines
 from stationpulse.streaming.arrivals import STRETCH_NUMBERS, FirstArrivals
@@ -246,3 +248,12 @@ def test_latest_from_changelog_stream(spark, data_dir, tmp_root):
     got = sink.read(spark).select("key", "value", "offset").collect()
     want = latest.changelog_latest(spark.read.parquet(src)).collect()
     assert_same_rows(got, want)
+
+
+@pytest.mark.parametrize("job", ["dedup_with_horizon"])
+def test_jobs_stream_tables_of_several_files(spark, tmp_root, monkeypatch, job):
+    monkeypatch.setattr(fs, "shared_dir", lambda spark: f"{tmp_root}/shared")
+    topic = messages(spark, [reading(1, i, humidity=80) for i in range(6)])
+    topic.repartition(3).write.parquet(f"{tmp_root}/messages.parquet")
+    found = getattr(jobs, job)(spark, tmp_root)
+    assert sorted(row.offset for row in found.collect()) == list(range(6))
