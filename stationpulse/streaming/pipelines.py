@@ -29,6 +29,7 @@ from stationpulse.operators.ingest import (
     envelope_invalid,
 )
 from stationpulse.operators.latest import latest_by_key
+from stationpulse.sources.archive import STATION_GROUP, station_group
 from stationpulse.sources.topic import write_messages
 from stationpulse.streaming.alert_log import AlertLog, Notifications
 from stationpulse.streaming.arrivals import FirstArrivals
@@ -59,7 +60,12 @@ class IngestOutputs:
 
     @property
     def archive(self) -> BatchFolderSink:
-        return BatchFolderSink(f"{self.root}/archive", partition_by=("station_id", "date"))
+        return BatchFolderSink(
+            f"{self.root}/archive",
+            partition_by=(STATION_GROUP, "date"),
+            transform=lambda readings: readings.withColumn(STATION_GROUP, station_group()),
+            sort_by=("station_id", "s_no"),
+        )
 
     @property
     def invalid(self) -> BatchFolderSink:

@@ -29,11 +29,13 @@ class BatchFolderSink:
         partition_by: Iterable[str] = (),
         transform: Callable[[DataFrame], DataFrame] | None = None,
         max_records_per_file: int | None = None,
+        sort_by: Iterable[str] = (),
     ):
         self.root = root.rstrip("/")
         self.partition_by = list(partition_by)
         self.transform = transform
         self.max_records_per_file = max_records_per_file
+        self.sort_by = list(sort_by)
 
     def path(self, batch_id: int) -> str:
         return f"{self.root}/batch_id={batch_id}"
@@ -43,7 +45,7 @@ class BatchFolderSink:
         if self.partition_by:
             # Rows of a folder meet in one task, so a micro-batch writes few files;
             # a folder far larger than the rest is split over several tasks.
-            out = out.hint("rebalance", *self.partition_by)
+            out = out.hint("rebalance", *self.partition_by).sortWithinPartitions(*self.partition_by, *self.sort_by)
         writer = out.write.mode("overwrite").option("compression", "snappy")
         if self.max_records_per_file:
             writer = writer.option("maxRecordsPerFile", int(self.max_records_per_file))

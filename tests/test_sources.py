@@ -51,6 +51,15 @@ def test_both_layouts_read_the_same_rows(spark, tmp_root):
     assert archive.read_archive(spark, f"{tmp_root}/hive").count() == 8
 
 
+def test_many_stations_share_few_archive_files(spark, tmp_root):
+    rows = [(station, 1, "low", day * 86400, 50, 70, 5) for station in range(100) for day in (20000, 20001)]
+    archive.write_archive(spark.createDataFrame(rows, READINGS), f"{tmp_root}/a")
+    files = [f for _, _, names in os.walk(f"{tmp_root}/a") for f in names if f.endswith(".parquet")]
+    assert len(files) <= 2 * archive.STATION_GROUPS
+    _legacy_layout(f"{tmp_root}/legacy", rows)
+    assert _bag(archive.read_archive(spark, f"{tmp_root}/a")) == _bag(archive.read_archive(spark, f"{tmp_root}/legacy"))
+
+
 def test_missing_or_empty_archive_fails(spark, tmp_root):
     with pytest.raises(archive.ArchiveNotFound):
         archive.read_archive(spark, f"{tmp_root}/nothing")
