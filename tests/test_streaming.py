@@ -250,7 +250,7 @@ def test_latest_from_changelog_stream(spark, data_dir, tmp_root):
     assert_same_rows(got, want)
 
 
-@pytest.mark.parametrize("job", ["dedup_with_horizon", "run_alerts"])
+@pytest.mark.parametrize("job", ["dedup_with_horizon", "run_alerts", "run_ingest"])
 def test_jobs_stream_tables_of_several_files(spark, tmp_root, monkeypatch, job):
     monkeypatch.setattr(fs, "shared_dir", lambda spark: f"{tmp_root}/shared")
     topic = messages(spark, [reading(1, i, humidity=80) for i in range(6)])
