@@ -257,3 +257,10 @@ def test_jobs_stream_tables_of_several_files(spark, tmp_root, monkeypatch, job):
     topic.repartition(3).write.parquet(f"{tmp_root}/messages.parquet")
     found = getattr(jobs, job)(spark, tmp_root)
     assert sorted(row.offset for row in found.collect()) == list(range(6))
+
+
+def test_index_follows_a_topic_of_several_files(spark, tmp_root, monkeypatch):
+    monkeypatch.setattr(fs, "shared_dir", lambda spark: f"{tmp_root}/shared")
+    messages(spark, [reading(1, i) for i in range(6)]).repartition(3).write.parquet(f"{tmp_root}/messages.parquet")
+    report = jobs.search_index_sync(spark, tmp_root).collect()
+    assert [(row.documents, row.indexed, row.failed) for row in report] == [(6, 6, 0)]
