@@ -10,7 +10,8 @@ import pytest
 
 from stationpulse.operators.analytics import rain_episodes
 from stationpulse.operators.mapping_check import index_mapping_check
-from stationpulse.operators.rain_events import rain_events
+from stationpulse.operators.components import connected_components
+from stationpulse.operators.rain_events import overlapping_episodes, rain_events
 from stationpulse.plans import jobs
 from stationpulse.schemas import READINGS, STATIONS
 from stationpulse.sources.search_index import LIVE_FIELDS, mapping_for
@@ -61,6 +62,16 @@ def test_rain_events_equal_plain_groups(spark):
     assert_same_rows(rain_events(readings, stations).collect(), expected)
 
 
+def test_links_follow_the_episodes_not_their_pairs(spark):
+    # Twenty stations at each of two near places, and two without a place.
+    places = [(i, "simulated", 50.0 + 0.4 * (i % 2), 8.0) for i in range(40)] + [(40, "simulated", None, None), (41, "simulated", None, None)]
+    stations = spark.createDataFrame(places, STATIONS)
+    episodes = spark.createDataFrame([(i, i, 1000 + i, 2000) for i in range(42)], "id long, station_id long, start long, end long")
+    links = overlapping_episodes(episodes, stations, 50.0)
+    assert links.count() < 42
+    assert sorted(tuple(r) for r in connected_components(links).collect()) == [(i, 0) for i in range(40)]
+
+
 def test_every_episode_is_in_one_event(spark, data_dir):
     tables = os.path.join(data_dir, "sf0.001")
     events = jobs.rain_events(spark, tables).collect()
