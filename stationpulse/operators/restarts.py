@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from stationpulse.functions import in_timestamp_range
 from stationpulse.operators import ingest
 from stationpulse.operators.ordered import with_latest_event
+from stationpulse.sources.tables import stored
 
 
 def restarted_readings(messages: DataFrame, starts: DataFrame) -> DataFrame:
@@ -19,7 +20,8 @@ def restarted_readings(messages: DataFrame, starts: DataFrame) -> DataFrame:
     with a time outside years 1 to 9999 are left out, as archiving refuses them.
     """
     valid = ingest.with_decoded(messages).where(F.col("kind") == ingest.VALID)
-    valid = valid.select(*ingest.ARRIVAL_ORDER, *ingest.DECODED_COLUMNS)
+    # Stored, as the search for starts reads the records twice and decoding them is the larger part of the work.
+    valid = stored(valid.select(*ingest.ARRIVAL_ORDER, *ingest.DECODED_COLUMNS), "decoded")
     runs = with_latest_event(valid, starts.select("station_id", "started_at"), ["station_id"], "status_timestamp", "started_at")
 
     number = Window.partitionBy(*ingest.DEDUP_KEY).orderBy(*ingest.ARRIVAL_ORDER)
