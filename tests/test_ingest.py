@@ -4,12 +4,13 @@ All message texts below are made up for the tests.
 """
 
 import json
+import re
 
 from pyspark.sql import functions as F
 
 from stationpulse.operators import alerts, ingest
 from stationpulse.operators.topic_quality import ingest_counters
-from tests.helpers import messages
+from tests.helpers import messages, reading
 
 MISSING = "Missing required fields: station_id or s_no"
 
@@ -231,3 +232,10 @@ def test_decode_is_exact_inverse_of_republish(spark):
     )
     back = ingest.decode_readings(msgs).drop("partition", "offset").collect()
     assert sorted(tuple(r) for r in back) == sorted(rows)
+
+
+def test_decoding_is_short_enough_for_the_jvm_to_compile(spark, tmp_root, capsys):
+    messages(spark, [reading(1, 1)]).write.parquet(f"{tmp_root}/messages")
+    ingest.with_decoded(spark.read.parquet(f"{tmp_root}/messages")).drop("_json").explain("codegen")
+    sizes = [int(size) for size in re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)]
+    assert sizes and max(sizes) < 8000  # longer methods stay interpreted
